@@ -12,7 +12,11 @@ from ..sources.sinks import write_and_reload, write_table
 from ..sources.tables import Tables
 from .sql_common import TOPIC_MENTIONS_CTE
 
-BY_FREQUENCY = [F.desc("frequency"), F.asc("topic")]
+
+
+def by_frequency():
+    """Frequency descending, then topic ascending in binary order."""
+    return [F.desc("frequency"), F.asc("topic")]
 
 
 def _mentions(t: Tables, units=None, carry=("unit", "item_id")) -> DataFrame:
@@ -32,7 +36,7 @@ def topic_cluster_frequency(spark: SparkSession, base_dir: str, units=None) -> D
     one shuffle -> final count -> taxonomy join (broadcast) -> rank over one row per topic.
     """
     freq = topic_frequency_table(Tables(spark, base_dir), units)
-    return ranking.with_rank(freq, BY_FREQUENCY).select("topic", "frequency", "cluster", "subgroup", "rank")
+    return ranking.with_rank(freq, by_frequency()).select("topic", "frequency", "cluster", "subgroup", "rank")
 
 
 TOPIC_CLUSTER_FREQUENCY_SQL = f"""
@@ -191,7 +195,7 @@ FROM topic_mentions m JOIN modal USING (topic)
 def top_topics(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """Answer 'what are the k main topics of the studies?' over the whole agenda."""
     freq = frequency.mention_frequency(_mentions(Tables(spark, base_dir), carry=()), "topic")
-    return ranking.top_k(freq, BY_FREQUENCY, k).select("topic", "frequency", "rank")
+    return ranking.top_k(freq, by_frequency(), k).select("topic", "frequency", "rank")
 
 
 TOP_TOPICS_SQL = f"""
@@ -205,7 +209,7 @@ WHERE rank <= 10
 def top_topics_by_unit(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Each unit's k most mentioned topics."""
     freq = topic_unit_frequency_table(Tables(spark, base_dir))
-    top = ranking.top_k_per_group(freq, ["unit"], BY_FREQUENCY, k)
+    top = ranking.top_k_per_group(freq, ["unit"], by_frequency(), k)
     return top.select("unit", "topic", "frequency", "rank")
 
 
