@@ -13,16 +13,18 @@ def strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '^{WS_CLASS}+|{WS_CLASS}+$', '', 'g')"
 
 
-TOPIC_MENTIONS_CTE = f"""
+def topic_mentions_cte(source: str = "agenda") -> str:
+    """CTEs ``topic_tokens``, ``topic_mentions`` and ``valid_taxonomy`` over the rows of ``source``."""
+    return f"""
 topic_tokens AS (
   SELECT a.row_id, a.unit, a.item_id, a.period_code, a.period_label, a.title, a.detail,
          r.i AS pos, string_split(a.topics_raw, ',')[r.i + 1] AS token
-  FROM agenda a, range(0, len(string_split(a.topics_raw, ','))) r(i)
+  FROM {source} a, range(0, len(string_split(a.topics_raw, ','))) r(i)
   WHERE a.topics_raw IS NOT NULL
   UNION ALL
   SELECT a.row_id, a.unit, a.item_id, a.period_code, a.period_label, a.title, a.detail,
          0 AS pos, NULL AS token
-  FROM agenda a WHERE a.topics_raw IS NULL
+  FROM {source} a WHERE a.topics_raw IS NULL
 ),
 topic_mentions AS (
   SELECT t.row_id, t.pos, coalesce(al.to_label, t.label) AS topic, t.unit, t.item_id,
@@ -37,6 +39,9 @@ valid_taxonomy AS (
 """
 
 
+TOPIC_MENTIONS_CTE = topic_mentions_cte()
+
+
 def code_mentions_cte(name: str, column: str) -> str:
     return f"""
 {name}_tokens AS (

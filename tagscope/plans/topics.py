@@ -10,7 +10,7 @@ from ..operators import bridges, frequency, ranking, selection, taxonomy
 from ..session import new_run_dir
 from ..sources.sinks import write_and_reload, write_table
 from ..sources.tables import Tables
-from .sql_common import TOPIC_MENTIONS_CTE
+from .sql_common import TOPIC_MENTIONS_CTE, WS_CLASS, strip_sql
 
 
 
@@ -383,9 +383,28 @@ def topic_label_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("folded", F.col("topic").alias("variant"), "frequency")
 
 
+TOPIC_LABEL_VARIANTS_SQL = f"""
+WITH {TOPIC_MENTIONS_CTE},
+f AS (SELECT topic, count(*) AS frequency FROM topic_mentions WHERE topic IS NOT NULL GROUP BY topic),
+v AS (SELECT trim(regexp_replace(strip_accents(lower(topic)), '{WS_CLASS}+', ' ', 'g'), ' ') AS folded,
+             topic AS variant, frequency FROM f)
+SELECT folded, variant, frequency FROM v
+WHERE folded IN (SELECT folded FROM v GROUP BY folded HAVING count(*) > 1)
+"""
+
+
 def keyword_frequency(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
     """Keyword mentions (stripped, non-empty tokens) and the number of studies naming each keyword."""
     agenda = selection.filter_units(Tables(spark, base_dir).agenda, units)
     mentions = bridges.keyword_mentions(agenda)
     per_row = mentions.groupBy("keyword", "row_id").agg(F.count(F.lit(1)).alias("_m"))
     return per_row.groupBy("keyword").agg(F.sum("_m").alias("frequency"), F.count(F.lit(1)).alias("n_studies"))
+
+
+KEYWORD_FREQUENCY_SQL = f"""
+WITH k AS (
+  SELECT a.row_id, {strip_sql("string_split(a.keywords, ',')[r.i + 1]")} AS keyword
+  FROM agenda a, range(0, len(string_split(a.keywords, ','))) r(i) WHERE a.keywords IS NOT NULL
+)
+SELECT keyword, count(*) AS frequency, count(DISTINCT row_id) AS n_studies FROM k WHERE keyword <> '' GROUP BY keyword
+"""
