@@ -31,6 +31,11 @@ def _accent_table() -> tuple[str, str]:
 
 ACCENTED, UNACCENTED = _accent_table()
 
+# Combining marks (Unicode categories Mn, Mc, Me) of the Basic Multilingual Plane; folding deletes them.
+COMBINING_MARKS = "".join(
+    ch for ch in map(chr, range(0x300, 0x10000)) if unicodedata.category(ch) in ("Mn", "Mc", "Me")
+)
+
 
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -58,9 +63,12 @@ def code_value(stripped: Column) -> Column:
 
 
 def fold_accents(c: str | Column) -> Column:
-    """Lower-case and drop accents and other diacritical marks (É, é -> e; ñ -> n)."""
-    lowered = F.lower(col_of(c))
-    return F.regexp_replace(F.translate(lowered, ACCENTED, UNACCENTED), r"\p{M}+", "")
+    """Lower-case and drop accents and other diacritical marks (É, é -> e; ñ -> n).
+
+    One ``translate`` pass maps precomposed letters to their base letter and deletes combining marks
+    (they have no counterpart in the replacement string).
+    """
+    return F.translate(F.lower(col_of(c)), ACCENTED + COMBINING_MARKS, UNACCENTED)
 
 
 def collapse_whitespace(c: str | Column) -> Column:

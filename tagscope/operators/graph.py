@@ -49,8 +49,10 @@ def scale_linear(df: DataFrame, value: str, lo: float = MIN_NODE_SIZE, hi: float
 
     The bounds are scalar subqueries, evaluated once and inlined, so no cross join is planned.
     """
-    m = df.select(F.min(value).cast("double")).scalar()
-    span = df.select(F.max(value).cast("double")).scalar() - m
+    bounds = df.select(F.struct(F.min(value).cast("double").alias("lo"), F.max(value).cast("double").alias("hi")))
+    bounds = bounds.scalar()
+    m = bounds.getField("lo")
+    span = bounds.getField("hi") - m
     scaled = F.lit(lo) + F.lit(hi - lo) * (F.col(value).cast("double") - m) / span
     return F.when(span == 0, F.lit(lo)).otherwise(scaled)
 
