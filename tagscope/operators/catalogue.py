@@ -22,6 +22,11 @@ def isin_or_all(col: str, values: Iterable[str] | None):
     return F.col(col).isin(values) if values else F.lit(False)
 
 
+def filter_year_range(df: DataFrame, lo: int, hi: int, col: str = "pub_year") -> DataFrame:
+    """Records with a year in [lo, hi]; a null year never matches."""
+    return df.where(F.col(col).between(lo, hi))
+
+
 def filter_facets(df: DataFrame, lo: int, hi: int, units=None, doc_types=None) -> DataFrame:
     """Records with a year in [lo, hi] matching the unit and document-type facets (all must hold)."""
     cond = F.col("pub_year").between(lo, hi) & isin_or_all("unit", units) & isin_or_all("doc_type", doc_types)

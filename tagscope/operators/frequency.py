@@ -56,3 +56,8 @@ def mentions_and_studies(bridge: DataFrame, key: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_studies"),
         F.count_distinct("item_id").alias("n_item_ids"),
     )
+
+
+def label_codes(freq: DataFrame, legend: DataFrame, key: str) -> DataFrame:
+    """Attach ``label`` from a ``code, label`` legend to a table keyed by code (null when absent)."""
+    return freq.join(legend.select(F.col("code").alias(key), "label"), key, "left")

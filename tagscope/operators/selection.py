@@ -51,3 +51,12 @@ def titles_of_unit(df: DataFrame, unit: str) -> DataFrame:
 def items_with_tag(df: DataFrame, column: str) -> DataFrame:
     """Selected rows carrying a raw tag cell, with that cell exactly as stored."""
     return filter_tagged(df, column).select("row_id", "unit", "title", "detail", column)
+
+
+def restrict_to_selection(bridge: DataFrame, selected: DataFrame, key: str = "row_id") -> DataFrame:
+    """Keep the rows of a stored bridge whose parent row is in ``selected`` (a semi-join on the key).
+
+    Bridges built by this package are filtered before exploding instead; this is for bridges that were
+    stored on their own.
+    """
+    return bridge.join(selected.select(key), key, "left_semi")

@@ -22,15 +22,15 @@ def _code_mentions(t: Tables, kind: str, units=None, carry=("unit", "item_id"))
     return bridges.code_mentions(t.agenda, column, kind, units, carry)
 
 
-def _legend(t: Tables, kind: str) -> DataFrame:
-    return getattr(t, _KINDS[kind][1]).select(F.col("code").alias(kind), "label")
+def _legend_table(t: Tables, kind: str) -> DataFrame:
+    return getattr(t, _KINDS[kind][1])
 
 
 def code_overview(spark: SparkSession, base_dir: str, kind: str, units=None) -> DataFrame:
     """Mentions per code of the selected rows, labelled from the legend, in code order."""
     t = Tables(spark, base_dir)
     freq = frequency.mention_frequency(_code_mentions(t, kind, units, carry=()), kind)
-    return freq.join(_legend(t, kind), kind, "left").select(kind, "label", "frequency").orderBy(kind)
+    return frequency.label_codes(freq, _legend_table(t, kind), kind).select(kind, "label", "frequency").orderBy(kind)
 
 
 def gap_overview(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
@@ -151,7 +151,7 @@ def top_gaps(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
     t = Tables(spark, base_dir)
     freq = frequency.mention_frequency(_code_mentions(t, "gap", carry=()), "gap")
     top = ranking.top_k(freq, [F.desc("frequency"), F.asc("gap")], k)
-    return top.join(_legend(t, "gap"), "gap", "left").select("gap", "label", "frequency", "rank")
+    return frequency.label_codes(top, _legend_table(t, "gap"), "gap").select("gap", "label", "frequency", "rank")
 
 
 TOP_GAPS_SQL = f"""
@@ -195,3 +195,35 @@ UNIT_PERIOD_COUNTS_SQL = """
 SELECT unit, period_code, count(item_id) AS n_items FROM agenda
 WHERE unit IS NOT NULL AND period_code IS NOT NULL GROUP BY unit, period_code
 """
+
+
+def unit_code_profile(spark: SparkSession, base_dir: str, kind: str) -> DataFrame:
+    """Per unit: mentions of each code and the code's share of the unit's mentions."""
+    t = Tables(spark, base_dir)
+    mentions = _code_mentions(t, kind, carry=("unit",))
+    counts = frequency.mention_frequency(mentions, ["unit", kind])
+    shared = frequency.share_within(counts, "frequency", ["unit"])
+    return frequency.label_codes(shared, _legend_table(t, kind), kind).select("unit", kind, "label", "frequency", "share")
+
+
+def unit_gap_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which development gaps each unit addresses: gap mentions per unit with their share in the unit."""
+    return unit_code_profile(spark, base_dir, "gap")
+
+
+def unit_sector_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sectors each unit addresses: sector mentions per unit with their share in the unit."""
+    return unit_code_profile(spark, base_dir, "sector")
+
+
+def _unit_profile_sql(kind: str, cte: str) -> str:
+    return f"""
+WITH {cte},
+c AS (SELECT unit, {kind}, count(*) AS frequency FROM {kind}_mentions WHERE unit IS NOT NULL GROUP BY unit, {kind})
+SELECT c.unit, c.{kind}, l.label, c.frequency, c.frequency / sum(c.frequency) OVER (PARTITION BY c.unit) AS share
+FROM c LEFT JOIN {kind}_legend l ON l.code = c.{kind}
+"""
+
+
+UNIT_GAP_PROFILE_SQL = _unit_profile_sql("gap", GAP_MENTIONS_CTE)
+UNIT_SECTOR_PROFILE_SQL = _unit_profile_sql("sector", SECTOR_MENTIONS_CTE)
