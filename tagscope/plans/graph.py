@@ -172,3 +172,24 @@ def collaboration_distance(spark: SparkSession, base_dir: str, source: str = "DD
     """Shared-topic hops from one unit to every unit it can reach."""
     edges = edges_table(Tables(spark, base_dir))
     return traversal.hops_from(edges.select("topic", "unit"), source)
+
+
+_UNIT_LINKS_CTE = f"""{GRAPH_EDGES_CTE},
+links AS (SELECT DISTINCT a.unit AS u, b.unit AS v FROM edges a JOIN edges b ON a.topic = b.topic)"""
+
+COLLABORATION_COMPONENTS_SQL = f"""
+WITH RECURSIVE {_UNIT_LINKS_CTE},
+reach(u, v) AS (SELECT u, v FROM links UNION SELECT r.u, l.v FROM reach r JOIN links l ON r.v = l.u)
+SELECT u AS unit, min(v) AS component, count(DISTINCT v) AS component_size FROM reach GROUP BY u
+"""
+
+COLLABORATION_DISTANCE_SQL = f"""
+WITH RECURSIVE {_UNIT_LINKS_CTE},
+bfs(unit, hops) AS (
+  SELECT DISTINCT unit, 0 FROM edges WHERE unit = 'DDE'
+  UNION
+  SELECT l.v, b.hops + 1 FROM bfs b JOIN links l ON l.u = b.unit
+  WHERE b.hops < (SELECT count(DISTINCT unit) FROM edges)
+)
+SELECT unit, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY unit
+"""
