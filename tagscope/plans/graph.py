@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bridges, graph, taxonomy, traversal
-from ..session import new_run_dir
+from ..session import checkpoint_dir, new_run_dir
 from ..sources.sinks import write_and_reload
 from ..sources.tables import Tables
 from .sql_common import TOPIC_MENTIONS_CTE
@@ -19,6 +19,16 @@ def edges_table(t: Tables, units=None) -> DataFrame:
     return graph.graph_edges(mentions, taxonomy.valid_taxonomy(t.taxonomy))
 
 
+def stored_edges(t: Tables, units=None) -> DataFrame:
+    """The edge table computed once and checkpointed to the shared folder.
+
+    Jobs that use the edges several times (scaling bounds, both sides of a pair join, traversal rounds)
+    then read this small table instead of scanning and exploding the agenda again for each use.
+    """
+    checkpoint_dir(t.spark)
+    return edges_table(t, units).checkpoint()
+
+
 def export_graph_edges(
     spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
 ) -> DataFrame:
@@ -41,7 +51,7 @@ def export_graph_nodes(
     spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
 ) -> DataFrame:
     """Build the node table (scaled topic sizes, unit nodes) and write it as Parquet or JSON."""
-    nodes = graph.graph_nodes(edges_table(Tables(spark, base_dir), units))
+    nodes = graph.graph_nodes(stored_edges(Tables(spark, base_dir), units))
     return write_and_reload(nodes, out_dir or new_run_dir(spark, "graph-nodes"), fmt, mode)
 
 
@@ -73,7 +83,7 @@ def subgraph_nodes(
     spark: SparkSession, base_dir: str, topics=DEFAULT_SUBGRAPH_TOPICS, units_of_interest=(), out_dir: str | None = None
 ) -> DataFrame:
     """Nodes of the sub-graph with sizes and clusters of the full graph; the table is written."""
-    edges = edges_table(Tables(spark, base_dir))
+    edges = stored_edges(Tables(spark, base_dir))
     sub = graph.subgraph_edges(edges, topics, units_of_interest)
     nodes = graph.endpoint_nodes(graph.graph_nodes(edges), sub)
     return write_and_reload(nodes, out_dir or new_run_dir(spark, "subgraph-nodes"))
@@ -94,7 +104,7 @@ def cluster_colors(spark: SparkSession, base_dir: str, palette: dict | None = No
     """
     t = Tables(spark, base_dir)
     valid = taxonomy.valid_taxonomy(t.taxonomy)
-    nodes = graph.graph_nodes(edges_table(t)).where(F.col("kind") == "topic")
+    nodes = graph.graph_nodes(stored_edges(t)).where(F.col("kind") == "topic")
     return graph.node_colors(nodes, palette if palette is not None else graph.cluster_palette(valid))
 
 
@@ -110,7 +120,7 @@ FROM edges
 
 def topic_degree(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
     """Central and niche topics: units per topic, total weight and share of all graph units."""
-    return graph.topic_degree(edges_table(Tables(spark, base_dir), units))
+    return graph.topic_degree(stored_edges(Tables(spark, base_dir), units))
 
 
 TOPIC_DEGREE_SQL = f"""
@@ -123,7 +133,7 @@ FROM edges GROUP BY topic
 
 def topic_node_sizes_total(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
     """Topic node sizes from each topic's total edge weight, scaled linearly to 30-80."""
-    return graph.topic_sizes_by_total(edges_table(Tables(spark, base_dir), units))
+    return graph.topic_sizes_by_total(stored_edges(Tables(spark, base_dir), units))
 
 
 TOPIC_NODE_SIZES_TOTAL_SQL = f"""
@@ -136,7 +146,7 @@ SELECT topic, total, CASE WHEN mx = m THEN 30.0 ELSE 30.0 + 50.0 * (total - m) /
 
 def unit_collaboration(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
     """Unit pairs that share at least one topic, with the number of shared topics."""
-    return graph.unit_collaboration(edges_table(Tables(spark, base_dir), units))
+    return graph.unit_collaboration(stored_edges(Tables(spark, base_dir), units))
 
 
 UNIT_COLLABORATION_SQL = f"""
@@ -148,7 +158,7 @@ FROM edges a JOIN edges b ON a.topic = b.topic AND a.unit < b.unit GROUP BY a.un
 
 def unit_topic_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Jaccard similarity of the topic portfolios of unit pairs sharing a topic."""
-    return graph.unit_similarity(edges_table(Tables(spark, base_dir)))
+    return graph.unit_similarity(stored_edges(Tables(spark, base_dir)))
 
 
 UNIT_TOPIC_SIMILARITY_SQL = f"""
@@ -164,13 +174,13 @@ FROM s JOIN n na ON na.unit = s.unit_a JOIN n nb ON nb.unit = s.unit_b
 
 def collaboration_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units grouped into connected components of the shared-topic graph."""
-    edges = edges_table(Tables(spark, base_dir))
+    edges = stored_edges(Tables(spark, base_dir))
     return traversal.unit_components(edges.select("topic", "unit"))
 
 
 def collaboration_distance(spark: SparkSession, base_dir: str, source: str = "DDE") -> DataFrame:
     """Shared-topic hops from one unit to every unit it can reach."""
-    edges = edges_table(Tables(spark, base_dir))
+    edges = stored_edges(Tables(spark, base_dir))
     return traversal.hops_from(edges.select("topic", "unit"), source)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import collapse_whitespace, fold_accents
 from ..operators import bridges, frequency, ranking, selection, taxonomy
-from ..session import new_run_dir
+from ..session import checkpoint_dir, new_run_dir
 from ..sources.sinks import write_and_reload, write_table
 from ..sources.tables import Tables
 from .sql_common import TOPIC_MENTIONS_CTE, WS_CLASS, strip_sql
@@ -311,7 +311,8 @@ def topic_period_change(spark: SparkSession, base_dir: str) -> DataFrame:
     The topic x period grid is generated per topic from the list of periods (a scalar subquery), so no
     cross join is planned; missing cells count 0.
     """
-    freq = topic_frequency_by_period(spark, base_dir).where(F.col("period_code").rlike("^P[0-9]+$"))
+    checkpoint_dir(spark)
+    freq = topic_frequency_by_period(spark, base_dir).where(F.col("period_code").rlike("^P[0-9]+$")).checkpoint()
     periods = freq.select(
         F.sort_array(
             F.collect_set(F.struct(F.substring("period_code", 2, 64).cast("decimal(38,0)").alias("n"), "period_code"))
