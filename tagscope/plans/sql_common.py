@@ -1,4 +1,4 @@
-"""Common table expressions shared by the reference SQL of the jobs (DuckDB dialect).
+"""Common table expressions shared by the expected-result SQL of the jobs (DuckDB dialect).
 
 The SQL is an independent statement of what a job returns, used to test the DataFrame plans.
 """

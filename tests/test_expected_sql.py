@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows of that SQL, on the regular tables and on
+"""Every job that has expected-result SQL returns exactly the rows of that SQL, on the regular tables and on
 the small tables with nulls, repeated rows and repeated keys."""
 
 import importlib
@@ -23,7 +23,7 @@ def _cases():
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("fn,sql", list(_cases()))
-def test_job_matches_reference_sql(spark, data_root, folder, fn, sql):
+def test_job_matches_expected_sql(spark, data_root, folder, fn, sql):
     base = os.path.join(data_root, folder)
     if not os.path.isdir(base):
         pytest.skip(f"{folder} tables not present")
