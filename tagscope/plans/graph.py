@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bridges, graph, taxonomy, traversal
-from ..session import checkpoint_dir, new_run_dir
-from ..sources.sinks import write_and_reload
+from ..session import checkpoint_dir
+from ..sources.versioned import VersionedExport
 from ..sources.tables import Tables
 from .sql_common import TOPIC_MENTIONS_CTE
 
@@ -29,12 +29,18 @@ def stored_edges(t: Tables, units=None) -> DataFrame:
     return edges_table(t, units).checkpoint()
 
 
+def export_dir(spark: SparkSession, name: str) -> str:
+    """The default export folder of a graph table under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/tagscope-exports/{name}"
+
+
 def export_graph_edges(
-    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
+    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Build the weighted topic-unit edges of the selected units and write them as Parquet or JSON."""
+    """Build the weighted topic-unit edges of the selected units and publish them (Parquet or JSON) to
+    ``out_dir``, replacing the earlier export for every reader of that folder."""
     edges = edges_table(Tables(spark, base_dir), units)
-    return write_and_reload(edges, out_dir or new_run_dir(spark, "graph-edges"), fmt, mode)
+    return VersionedExport(spark, out_dir or export_dir(spark, "graph_edges")).publish(edges, fmt)
 
 
 GRAPH_EDGES_CTE = f"""{TOPIC_MENTIONS_CTE},
@@ -48,11 +54,12 @@ EXPORT_GRAPH_EDGES_SQL = f"WITH {GRAPH_EDGES_CTE} SELECT topic, unit, cluster, w
 
 
 def export_graph_nodes(
-    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet", mode: str = "errorifexists"
+    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Build the node table (scaled topic sizes, unit nodes) and write it as Parquet or JSON."""
+    """Build the node table (scaled topic sizes, unit nodes) and publish it (Parquet or JSON) to
+    ``out_dir``, replacing the earlier export for every reader of that folder."""
     nodes = graph.graph_nodes(stored_edges(Tables(spark, base_dir), units))
-    return write_and_reload(nodes, out_dir or new_run_dir(spark, "graph-nodes"), fmt, mode)
+    return VersionedExport(spark, out_dir or export_dir(spark, "graph_nodes")).publish(nodes, fmt)
 
 
 GRAPH_NODES_CTE = f"""{GRAPH_EDGES_CTE},
@@ -71,9 +78,9 @@ EXPORT_GRAPH_NODES_SQL = f"WITH {GRAPH_NODES_CTE} SELECT kind, name, cluster, si
 def subgraph_edges(
     spark: SparkSession, base_dir: str, topics=DEFAULT_SUBGRAPH_TOPICS, units_of_interest=(), out_dir: str | None = None
 ) -> DataFrame:
-    """Edges of the full graph touching chosen topics or units; the sub-graph table is written."""
+    """Edges of the full graph touching chosen topics or units; the sub-graph table is published."""
     sub = graph.subgraph_edges(edges_table(Tables(spark, base_dir)), topics, units_of_interest)
-    return write_and_reload(sub, out_dir or new_run_dir(spark, "subgraph-edges"))
+    return VersionedExport(spark, out_dir or export_dir(spark, "subgraph_edges")).publish(sub)
 
 
 SUBGRAPH_EDGES_SQL = f"WITH {GRAPH_EDGES_CTE} SELECT * FROM edges WHERE topic IN ('EMPLEO')"
@@ -86,7 +93,7 @@ def subgraph_nodes(
     edges = stored_edges(Tables(spark, base_dir))
     sub = graph.subgraph_edges(edges, topics, units_of_interest)
     nodes = graph.endpoint_nodes(graph.graph_nodes(edges), sub)
-    return write_and_reload(nodes, out_dir or new_run_dir(spark, "subgraph-nodes"))
+    return VersionedExport(spark, out_dir or export_dir(spark, "subgraph_nodes")).publish(nodes)
 
 
 SUBGRAPH_NODES_SQL = f"""

@@ -77,3 +77,14 @@ def test_agenda_graph(spark, data_root, folder):
     hops = {r.unit: r.hops for r in graph.collaboration_distance(spark, base).collect()}
     assert hops == _hops(units, adj, "DDE")
     assert edges.where(F.col("weight") <= 0).isEmpty()
+
+
+def test_exports_replace_earlier_versions(spark, sf_dir, tmp_path):
+    from tagscope.sources.versioned import VersionedExport
+
+    folder = str(tmp_path / "edges")
+    first = graph.export_graph_edges(spark, sf_dir, units=["DDE"], out_dir=folder)
+    second = graph.export_graph_edges(spark, sf_dir, units=["DDS"], out_dir=folder)
+    latest = VersionedExport(spark, folder).latest(second.schema)
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, second.collect()))
+    assert sorted(map(tuple, latest.collect())) != sorted(map(tuple, first.collect()))
