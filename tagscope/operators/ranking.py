@@ -1,7 +1,9 @@
 """Orderings, ranks, modal values and top-k.
 
 Ties are always broken on the ascending key, so every rank is deterministic.  Ranks are computed only
-after aggregation to one row per label; top-k uses a limit (TakeOrderedAndProject, a distributed
+after aggregation to one row per label.  Rankings over a label set that grows with the catalogue
+(topics) use :func:`global_rank`, which never gathers the table into one task; orderings of inherently
+small sets (units, clusters, codes, periods) use a plain window.  Top-k uses a limit (TakeOrderedAndProject, a distributed
 partial top-k) before numbering the k survivors, and per-group top-k lets Spark insert its
 WindowGroupLimit so each partition keeps only k rows per group before the shuffle.
 """
@@ -13,12 +15,34 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_dir
+
 
 def with_rank(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = (), name: str = "rank") -> DataFrame:
     w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
 
 
+def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Row numbers 1..n over the whole table in ``order`` without moving the table through one task.
+
+    The table is range-partitioned and sorted; each row's position inside its partition comes from
+    ``monotonically_increasing_id`` (partition index in the high bits), and each partition's offset is
+    the number of rows in the partitions before it, computed over one row per partition.  The sorted
+    table is checkpointed so the positions are fixed before they are combined.  ``order`` must be a
+    total order (end with a unique key) for the numbering to be deterministic.
+    """
+    checkpoint_dir(df.sparkSession)
+    positioned = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftrightunsigned("_mid", 33)
+    counts = positioned.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = positioned.join(offsets, part == F.col("_part"))
+    position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    return joined.select(*df.columns, (F.col("_offset") + position + 1).cast("int").alias(name))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
     """The first k rows by ``order`` with ranks 1..k (fewer when fewer exist)."""
     return with_rank(df.orderBy(*order).limit(k), order, name=name)

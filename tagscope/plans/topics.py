@@ -33,10 +33,10 @@ def topic_cluster_frequency(spark: SparkSession, base_dir: str, units=None) -> D
     """Which topics do the selected units work on most, and in which cluster?
 
     scan (unit filter pushed into Parquet) -> split/strip/alias in one projection -> partial count ->
-    one shuffle -> final count -> taxonomy join (broadcast) -> rank over one row per topic.
+    one shuffle -> final count -> taxonomy join (broadcast) -> distributed rank over one row per topic.
     """
     freq = topic_frequency_table(Tables(spark, base_dir), units)
-    return ranking.with_rank(freq, by_frequency()).select("topic", "frequency", "cluster", "subgroup", "rank")
+    return ranking.global_rank(freq, by_frequency()).select("topic", "frequency", "cluster", "subgroup", "rank")
 
 
 TOPIC_CLUSTER_FREQUENCY_SQL = f"""
@@ -245,7 +245,7 @@ def topic_rank_slice(spark: SparkSession, base_dir: str, start: int = 0, stop: i
     """Per-unit breakdown of the topics ranked ``start < rank <= stop`` by total mentions."""
     freq = topic_unit_frequency_table(Tables(spark, base_dir), units)
     totals = freq.groupBy("topic").agg(F.sum("frequency").alias("total"))
-    ranked = ranking.with_rank(totals, [F.desc("total"), F.asc("topic")])
+    ranked = ranking.global_rank(totals, [F.desc("total"), F.asc("topic")])
     chosen = ranked.where((F.col("rank") > start) & (F.col("rank") <= stop))
     return freq.join(chosen, "topic").select("topic", "unit", "frequency", "total", "rank")
 

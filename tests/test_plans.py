@@ -2,6 +2,7 @@
 runs without Python workers, and pair generation has no cross join."""
 
 from tagscope.plans import graph, topics
+from tagscope.sources.tables import Tables
 
 
 def _plan(df):
@@ -9,16 +10,17 @@ def _plan(df):
 
 
 def test_flagship_pushes_unit_filter_and_prunes_columns(spark, sf_dir):
-    plan = _plan(topics.topic_cluster_frequency(spark, sf_dir, units=["DDE"]))
-    assert "PushedFilters: [IsNotNull(unit), EqualTo(unit,DDE)]" in plan or "In(unit" in plan or "EqualTo(unit,DDE)" in plan
+    plan = _plan(topics.topic_frequency_table(Tables(spark, sf_dir), units=["DDE"]))
+    assert "EqualTo(unit,DDE)" in plan
     assert "ReadSchema: struct<unit:string,topics_raw:string>" in plan
 
 
 def test_flagship_broadcasts_taxonomy_and_stays_in_the_jvm(spark, sf_dir):
-    plan = _plan(topics.topic_cluster_frequency(spark, sf_dir))
+    plan = _plan(topics.topic_frequency_table(Tables(spark, sf_dir)))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+    ranked = _plan(topics.topic_cluster_frequency(spark, sf_dir))
     for python_node in ("ArrowEvalPython", "BatchEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
-        assert python_node not in plan
+        assert python_node not in plan and python_node not in ranked
 
 
 def test_pairs_have_no_cartesian_product(spark, sf_dir):
