@@ -4,7 +4,7 @@ from tagscope.operators import catalogue
 
 from .fixtures import publications
 
-# pub_id, pub_year, doc_type, unit, topics_literal, uri
+# Made-up catalogue records: pub_id, pub_year, doc_type, unit, topics_literal, uri.
 RECORDS = [
     (1, 2012, "Libro", "ECO", "['A, B', \"C\"]", "u1"),
     (2, 2012, "Libro", "ECO", "[]", "u2"),
@@ -25,15 +25,17 @@ def test_list_literals(spark):
     assert sorted((r.pub_id, r.value) for r in quarantined.collect()) == [(4, "['A', None]"), (5, "['A',]")]
 
 
+def _ids(df):
+    return sorted(r.pub_id for r in df.collect())
+
+
 def test_facets(spark):
     pubs = publications(spark, RECORDS)
-    def ids(df):
-        return sorted(r.pub_id for r in df.collect())
 
-    assert ids(catalogue.filter_facets(pubs, 2010, 2020)) == [1, 2, 3, 4, 5]
-    assert ids(catalogue.filter_facets(pubs, 2010, 2020, units=["ECO"])) == [1, 2]
-    assert ids(catalogue.filter_facets(pubs, 2010, 2020, doc_types=["Serie"])) == [3, 5]
-    assert ids(catalogue.filter_facets(pubs, 2010, 2020, units=[])) == []
+    assert _ids(catalogue.filter_facets(pubs, 2010, 2020)) == [1, 2, 3, 4, 5]
+    assert _ids(catalogue.filter_facets(pubs, 2010, 2020, units=["ECO"])) == [1, 2]
+    assert _ids(catalogue.filter_facets(pubs, 2010, 2020, doc_types=["Serie"])) == [3, 5]
+    assert _ids(catalogue.filter_facets(pubs, 2010, 2020, units=[])) == []
 
 
 def test_grid_is_full_and_zero_filled(spark):

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagscope.operators import bridges, frequency, graph, ranking, selection, taxonomy
+from tagscope.sources.tables import AGENDA_SCHEMA, TAXONOMY_SCHEMA
 
-from .fixtures import EDGE_ALIASES, edge_agenda, edge_taxonomy
+from .fixtures import EDGE_ALIASES, agenda_row, edge_agenda, edge_taxonomy
 
 
 @pytest.fixture(scope="module")
@@ -127,17 +128,12 @@ def test_equal_weights_scale_to_the_minimum(spark, mentions, valid):
     ],
 )
 def test_code_tokens(spark, cell, codes, bad):
-    from .fixtures import agenda_row
-    from tagscope.sources.tables import AGENDA_SCHEMA
-
     df = spark.createDataFrame([agenda_row(1, "a", "U", "P1", None, cell, None)], AGENDA_SCHEMA)
     assert [r.gap for r in bridges.gap_mentions(df).orderBy("pos").collect()] == codes
     assert [r.token for r in bridges.bad_code_tokens(df).orderBy("pos").collect()] == bad
 
 
 def test_repeated_taxonomy_topics_are_quarantined(spark):
-    from tagscope.sources.tables import TAXONOMY_SCHEMA
-
     tax = spark.createDataFrame([("A", "C1", 1), ("A", "C2", 2), ("B", None, 3), ("B ", "C3", 4)], TAXONOMY_SCHEMA)
     valid, quarantined = taxonomy.validate_taxonomy(tax)
     assert sorted(r.topic for r in valid.collect()) == ["B", "B "]
