@@ -17,24 +17,29 @@ WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 _WS_CLASS = "[" + "".join(f"\\x{{{ord(ch):x}}}" for ch in WHITESPACE) + "]"
 
 
-def _accent_table() -> tuple[str, str]:
-    """Precomposed Latin letters with diacritics and their base letters, derived from Unicode NFD."""
-    src, dst = [], []
-    for cp in range(0xC0, 0x250):
+def _fold_table() -> tuple[str, str]:
+    """Translation table of the Basic Multilingual Plane for case and accent folding, built by rule.
+
+    Each character maps to its lower-case form with diacritics removed (Unicode NFD decomposition,
+    combining marks dropped) when that is a single different character; combining marks themselves
+    come last in the source string with no counterpart, which makes ``translate`` delete them.
+    """
+    src, dst, marks = [], [], []
+    for cp in range(0x10000):
+        if 0xD800 <= cp <= 0xDFFF:
+            continue
         ch = chr(cp)
-        decomposed = unicodedata.normalize("NFD", ch)
-        if len(decomposed) > 1 and all(unicodedata.combining(c) for c in decomposed[1:]):
+        if unicodedata.category(ch) in ("Mn", "Mc", "Me"):
+            marks.append(ch)
+            continue
+        folded = "".join(c for c in unicodedata.normalize("NFD", ch.lower()) if not unicodedata.combining(c))
+        if len(folded) == 1 and folded != ch:
             src.append(ch)
-            dst.append(decomposed[0])
-    return "".join(src), "".join(dst)
-
+            dst.append(folded)
+    return "".join(src) + "".join(marks), "".join(dst)
 
-ACCENTED, UNACCENTED = _accent_table()
 
-# Combining marks (Unicode categories Mn, Mc, Me) of the Basic Multilingual Plane; folding deletes them.
-COMBINING_MARKS = "".join(
-    ch for ch in map(chr, range(0x300, 0x10000)) if unicodedata.category(ch) in ("Mn", "Mc", "Me")
-)
+FOLD_FROM, FOLD_TO = _fold_table()
 
 
 def col_of(c: str | Column) -> Column:
@@ -65,10 +70,10 @@ def code_value(stripped: Column) -> Column:
 def fold_accents(c: str | Column) -> Column:
     """Lower-case and drop accents and other diacritical marks (É, é -> e; ñ -> n).
 
-    One ``translate`` pass maps precomposed letters to their base letter and deletes combining marks
-    (they have no counterpart in the replacement string).
+    A single ``translate`` pass over :data:`FOLD_FROM` does both, so long texts are never lower-cased
+    and then rewritten a second time.
     """
-    return F.translate(F.lower(col_of(c)), ACCENTED + COMBINING_MARKS, UNACCENTED)
+    return F.translate(col_of(c), FOLD_FROM, FOLD_TO)
 
 
 def collapse_whitespace(c: str | Column) -> Column:
