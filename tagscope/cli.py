@@ -39,7 +39,7 @@ def main(argv=None) -> None:
     parser.add_argument("--units", nargs="*", help="unit selection (omit for the job's default; no values for none)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     args = parser.parse_args(argv)
-    builder = SparkSession.builder.appName(f"tagscope-{args.job}")
+    builder = SparkSession.builder.appName(f"tagscope-{args.job}").config("spark.ui.enabled", "false")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
