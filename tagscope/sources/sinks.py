@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .versioned import VersionedExport
+
 FORMATS = ("parquet", "json")
 
 
@@ -29,8 +31,13 @@ def write_and_reload(df: DataFrame, path: str, fmt: str = "parquet", mode: str =
     return read_written(df.sparkSession, path, df, fmt)
 
 
-def write_graph(nodes: DataFrame, edges: DataFrame, path: str, fmt: str = "parquet", mode: str = "errorifexists"):
-    """Save the node and edge tables of a graph side by side under ``path``."""
-    write_table(nodes, f"{path}/nodes", fmt, mode)
-    write_table(edges, f"{path}/edges", fmt, mode)
-    return f"{path}/nodes", f"{path}/edges"
+def write_graph(nodes: DataFrame, edges: DataFrame, path: str, fmt: str = "parquet") -> tuple[DataFrame, DataFrame]:
+    """Publish the node and edge tables of a graph under ``path/nodes`` and ``path/edges``.
+
+    Each call publishes a new version that replaces the previous one for readers (see
+    :class:`tagscope.sources.versioned.VersionedExport`); returns the stored copies.
+    """
+    spark = nodes.sparkSession
+    stored_nodes = VersionedExport(spark, f"{path}/nodes").publish(nodes, fmt)
+    stored_edges = VersionedExport(spark, f"{path}/edges").publish(edges, fmt)
+    return stored_nodes, stored_edges

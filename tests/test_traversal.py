@@ -88,3 +88,14 @@ def test_exports_replace_earlier_versions(spark, sf_dir, tmp_path):
     latest = VersionedExport(spark, folder).latest(second.schema)
     assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, second.collect()))
     assert sorted(map(tuple, latest.collect())) != sorted(map(tuple, first.collect()))
+
+
+def test_write_graph_publishes_both_tables(spark, sf_dir, tmp_path):
+    from tagscope.operators import graph as graph_ops
+    from tagscope.sources.sinks import write_graph
+    from tagscope.sources.tables import Tables
+
+    edges = graph.edges_table(Tables(spark, sf_dir), ["DDE"])
+    nodes = graph_ops.graph_nodes(edges)
+    stored_nodes, stored_edges = write_graph(nodes, edges, str(tmp_path / "g"), fmt="json")
+    assert stored_edges.count() == edges.count() and stored_nodes.count() == nodes.count()
