@@ -66,7 +66,8 @@ def hops_from(links: DataFrame, source: str, key: str = "topic", member: str = "
         )
         if nxt.isEmpty():
             return reached
-        reached = reached.unionByName(nxt).checkpoint()
-        seen_keys = seen_keys.unionByName(keys).checkpoint()
+        # Both sets are unions of checkpointed pieces, so their lineage stays one level deep per round.
+        reached = reached.unionByName(nxt)
+        seen_keys = seen_keys.unionByName(keys)
         frontier = nxt
     raise RuntimeError(f"search did not finish in {max_rounds} rounds")
