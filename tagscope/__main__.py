@@ -1,3 +1,3 @@
-from .cli import main
+from tagscope.cli import main
 
 main()
