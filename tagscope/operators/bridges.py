@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import code_value, split_tags, strip_labels
-from .lookups import bounded_pairs, map_literal, replace_whole
+from .lookups import MAX_INLINE_ENTRIES, bounded_pairs, map_literal, replace_whole
 from .selection import ALL, filter_units
 
 
@@ -26,7 +26,7 @@ class TopicAliases:
     Small alias tables become a map literal; larger ones are applied with a join.
     """
 
-    def __init__(self, aliases: DataFrame | dict | None):
+    def __init__(self, aliases: DataFrame | dict | None, max_inline: int = MAX_INLINE_ENTRIES):
         self._df = None
         self._map = None
         if aliases is None:
@@ -34,7 +34,7 @@ class TopicAliases:
         elif isinstance(aliases, dict):
             self._map = map_literal(aliases.items())
         else:
-            pairs = bounded_pairs(aliases, "from_label", "to_label")
+            pairs = bounded_pairs(aliases, "from_label", "to_label", max_inline)
             if pairs is None:
                 self._df = aliases.select("from_label", "to_label")
             else:

@@ -138,3 +138,16 @@ def test_repeated_taxonomy_topics_are_quarantined(spark):
     valid, quarantined = taxonomy.validate_taxonomy(tax)
     assert sorted(r.topic for r in valid.collect()) == ["B", "B "]
     assert sorted((r.topic, r.reason) for r in quarantined.collect()) == [("A", "repeated topic")] * 2
+
+
+def test_large_alias_tables_are_joined_with_the_same_result(spark, agenda, sf_dir):
+    from tagscope.sources.tables import Tables
+
+    aliases = Tables(spark, sf_dir).topic_aliases
+    inline = bridges.TopicAliases(aliases)
+    joined = bridges.TopicAliases(aliases, max_inline=0)
+    assert inline.inline and not joined.inline
+    real = Tables(spark, sf_dir).agenda
+    a = bridges.topic_mentions(real, inline).collect()
+    b = bridges.topic_mentions(real, joined).collect()
+    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
