@@ -2,7 +2,8 @@
 
 ``units`` follows one rule everywhere: ``None`` means every row (null units included), an empty list
 selects nothing, and a list keeps rows whose unit equals one of its values exactly.  A null unit is
-never matched by a list.
+never matched by a list.  A list holding :data:`ALL_UNITS` (an "all" choice next to named units) also
+selects every row.
 """
 
 from __future__ import annotations
@@ -15,11 +16,23 @@ from pyspark.sql import functions as F
 ALL = None
 
 
+class _AllUnits:
+    """The "all units" choice; it overrides any other units listed with it."""
+
+    def __repr__(self) -> str:
+        return "ALL_UNITS"
+
+
+ALL_UNITS = _AllUnits()
+
+
 def filter_units(df: DataFrame, units: Iterable[str] | None = ALL, col: str = "unit") -> DataFrame:
     """Keep the rows of the selected units (the predicate reaches the Parquet scan)."""
     if units is None:
         return df
     values = list(units)
+    if any(v is ALL_UNITS for v in values):
+        return df
     if not values:
         return df.where(F.lit(False))
     return df.where(F.col(col).isin(values))

@@ -30,6 +30,7 @@ def as_dict(df):
 
 def test_unit_selection(agenda):
     assert selection.filter_units(agenda, None).count() == 8
+    assert selection.filter_units(agenda, ["ECO", selection.ALL_UNITS]).count() == 8
     assert selection.filter_units(agenda, ["ECO"]).count() == 3
     assert selection.filter_units(agenda, []).count() == 0
 
