@@ -7,6 +7,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .selection import ALL_UNITS
+
 # A quoted list item: single or double quotes, commas allowed inside the quotes.
 _ITEM = r"""(?:'[^']*'|"[^"]*")"""
 # A well-formed list literal: '[', quoted items separated by commas and optional blanks, ']'.
@@ -15,10 +17,13 @@ EMPTY_LIST = r"^\[\s*\]$"
 
 
 def isin_or_all(col: str, values: Iterable[str] | None):
-    """None keeps everything; a list matches exactly (a null never matches; [] matches nothing)."""
+    """None (or a list holding ``ALL_UNITS``) keeps everything; a list matches exactly (a null never
+    matches; [] matches nothing)."""
     if values is None:
         return F.lit(True)
     values = list(values)
+    if any(v is ALL_UNITS for v in values):
+        return F.lit(True)
     return F.col(col).isin(values) if values else F.lit(False)
 
 

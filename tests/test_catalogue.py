@@ -1,6 +1,7 @@
 """List-literal topics, facet filters and the zero-filled type-year grid on made-up records."""
 
 from tagscope.operators import catalogue
+from tagscope.operators.selection import ALL_UNITS
 
 from .fixtures import publications
 
@@ -36,6 +37,7 @@ def test_facets(spark):
     assert _ids(catalogue.filter_facets(pubs, 2010, 2020, units=["ECO"])) == [1, 2]
     assert _ids(catalogue.filter_facets(pubs, 2010, 2020, doc_types=["Serie"])) == [3, 5]
     assert _ids(catalogue.filter_facets(pubs, 2010, 2020, units=[])) == []
+    assert _ids(catalogue.filter_facets(pubs, 2010, 2020, units=["ECO", ALL_UNITS])) == [1, 2, 3, 4, 5]
 
 
 def test_grid_is_full_and_zero_filled(spark):
