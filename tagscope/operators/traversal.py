@@ -28,12 +28,15 @@ def unit_components(links: DataFrame, key: str = "topic", member: str = "unit",
     labels = links.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
     for _ in range(max_rounds):
         key_labels = links.join(labels, member).groupBy(key).agg(F.min("label").alias("_kl"))
-        new_labels = links.join(key_labels, key).groupBy(member).agg(F.min("_kl").alias("label")).checkpoint()
-        changed = new_labels.join(labels.withColumnRenamed("label", "_old"), member).where(
-            F.col("label") != F.col("_old")
+        proposed = links.join(key_labels, key).groupBy(member).agg(F.min("_kl").alias("label"))
+        compared = (
+            proposed.join(labels.withColumnRenamed("label", "_old"), member)
+            .withColumn("_changed", F.col("label") != F.col("_old"))
+            .drop("_old")
+            .checkpoint()
         )
-        labels = new_labels
-        if changed.isEmpty():
+        labels = compared.select(member, "label")
+        if compared.where(F.col("_changed")).isEmpty():
             break
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
