@@ -79,7 +79,8 @@ def cluster_series(spark: SparkSession, base_dir: str, units=None, cluster: str
     freq = topic_frequency_table(Tables(spark, base_dir), units).where(F.col("cluster").isNotNull())
     if cluster is not None:
         freq = freq.where(F.col("cluster") == F.lit(cluster))
-    numbered = freq.withColumn("cluster_no", F.dense_rank().over(Window.orderBy("cluster")).cast("int"))
+    cluster_numbers = ranking.positions(freq, "cluster", name="cluster_no")
+    numbered = freq.join(cluster_numbers, "cluster")
     numbered = ranking.with_rank(numbered, [F.asc("topic")], partition=["cluster"], name="point_no")
     return numbered.select("cluster", "topic", "subgroup", "frequency", "cluster_no", "point_no")
 
