@@ -29,7 +29,7 @@ def dashboard_tables(t: Tables, units=None) -> dict[str, DataFrame]:
     return {
         "unit_overview": ranking.with_rank(frequency.share_within(unit_counts, "n_items"), [F.asc("n_items"), F.asc("unit")]),
         "period_counts": frequency.item_count(agenda, "period_code"),
-        "topic_frequency": ranking.with_rank(topic_freq, by_frequency()),
+        "topic_frequency": ranking.global_rank(topic_freq, by_frequency()),
         "gap_overview": frequency.mention_frequency(gaps, "gap").join(gap_legend, "gap", "left"),
         "sector_overview": frequency.mention_frequency(sectors, "sector").join(sector_legend, "sector", "left"),
         "items": selection.list_items(agenda),
