@@ -35,12 +35,13 @@ def item_count(df: DataFrame, keys: Sequence[str] | str, id_col: str = "item_id"
 
 
 def share_within(df: DataFrame, value: str, partition: Sequence[str] = (), name: str = "share") -> DataFrame:
-    """``value`` divided by its total within ``partition`` (whole table when empty); null for a zero total.
-
-    Applied to aggregated rows only (one per label), so even the whole-table window is small.
-    """
-    w = Window.partitionBy(*partition) if partition else Window.partitionBy()
-    return df.withColumn(name, F.try_divide(F.col(value).cast("double"), F.sum(value).over(w).cast("double")))
+    """``value`` divided by its total within ``partition``, or within the whole table when no partition
+    is given (the total is a scalar subquery, so no single-partition window); null for a zero total."""
+    if partition:
+        total = F.sum(value).over(Window.partitionBy(*partition))
+    else:
+        total = df.select(F.sum(value)).scalar()
+    return df.withColumn(name, F.try_divide(F.col(value).cast("double"), total.cast("double")))
 
 
 def mentions_and_studies(bridge: DataFrame, key: str) -> DataFrame:

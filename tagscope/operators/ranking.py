@@ -1,9 +1,8 @@
 """Orderings, ranks, modal values and top-k.
 
 Ties are always broken on the ascending key, so every rank is deterministic.  Ranks are computed only
-after aggregation to one row per label.  Rankings over a label set that grows with the catalogue
-(topics) use :func:`global_rank`, which never gathers the table into one task; orderings of inherently
-small sets (units, clusters, codes, periods) use a plain window.  Top-k uses a limit (TakeOrderedAndProject, a distributed
+after aggregation to one row per label, and whole-table ranks use :func:`global_rank`, which never
+gathers the table into one task.  Top-k uses a limit (TakeOrderedAndProject, a distributed
 partial top-k) before numbering the k survivors, and per-group top-k lets Spark insert its
 WindowGroupLimit so each partition keeps only k rows per group before the shuffle.
 """
@@ -19,8 +18,11 @@ from ..session import checkpoint_dir
 
 
 def with_rank(df: DataFrame, order: Sequence[Column], partition: Sequence[str] = (), name: str = "rank") -> DataFrame:
-    w = Window.partitionBy(*partition).orderBy(*order) if partition else Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
+    """Row numbers by ``order`` within each ``partition`` group, or over the whole table (distributed,
+    see :func:`global_rank`) when no partition is given."""
+    if not partition:
+        return global_rank(df, order, name)
+    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
@@ -44,8 +46,11 @@ def global_rank(df: DataFrame, order: Sequence[Column], name: str = "rank") -> D
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
-    """The first k rows by ``order`` with ranks 1..k (fewer when fewer exist)."""
-    return with_rank(df.orderBy(*order).limit(k), order, name=name)
+    """The first k rows by ``order`` with ranks 1..k (fewer when fewer exist).
+
+    The limit keeps a partial top-k in every task; only the k survivors are numbered together.
+    """
+    return df.orderBy(*order).limit(k).withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, name: str = "rank") -> DataFrame:
