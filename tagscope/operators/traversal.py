@@ -8,43 +8,43 @@ executor recompute only the current round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 
-MAX_ROUNDS = 1000
-
 
-def unit_components(links: DataFrame, key: str = "topic", member: str = "unit", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def unit_components(links: DataFrame, key: str = "topic", member: str = "unit") -> DataFrame:
     """``member, component, component_size``: the component is its least member name (binary order).
 
-    Min-label propagation through the keys: every round, a key takes the least label of its members,
-    then a member takes the least label of its keys.  Labels only decrease, and the loop ends when a
-    round changes none.
+    Every round, a key takes the least label of its members, a member takes the least label of its keys, and
+    then the label of the member that its label names.  That last step doubles the distance a label covers, so
+    long chains need few rounds.  Labels only decrease, and the loop ends when a round changes none.
     """
     checkpoint_dir(links.sparkSession)
     links = links.select(key, member).distinct().checkpoint()
     labels = links.select(member).distinct().withColumn("label", F.col(member)).checkpoint()
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         key_labels = links.join(labels, member).groupBy(key).agg(F.min("label").alias("_kl"))
-        proposed = links.join(key_labels, key).groupBy(member).agg(F.min("_kl").alias("label"))
+        proposed = links.join(key_labels, key).groupBy(member).agg(F.min("_kl").alias("_next"))
+        named = labels.select(F.col(member).alias("_next"), F.col("label").alias("_further"))
         compared = (
-            proposed.join(labels.withColumnRenamed("label", "_old"), member)
-            .withColumn("_changed", F.col("label") != F.col("_old"))
-            .drop("_old")
+            proposed.join(named, "_next")
+            .select(member, F.least("_next", "_further").alias("_new"))
+            .join(labels, member)
+            .select(member, F.col("_new").alias("label"), (F.col("_new") != F.col("label")).alias("_changed"))
             .checkpoint()
         )
         labels = compared.select(member, "label")
-        if compared.where(F.col("_changed")).isEmpty():
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+        changed = not compared.where(F.col("_changed")).isEmpty()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, "label").select(member, F.col("label").alias("component"), "component_size")
 
 
-def hops_from(links: DataFrame, source: str, key: str = "topic", member: str = "unit", max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def hops_from(links: DataFrame, source: str, key: str = "topic", member: str = "unit") -> DataFrame:
     """``member, hops``: least number of shared-key links from ``source`` (0 for itself).
 
     Breadth-first search: each round moves the frontier through keys not yet visited to members not yet
@@ -56,7 +56,7 @@ def hops_from(links: DataFrame, source: str, key: str = "topic", member: str = "
     frontier = frontier.checkpoint()
     reached = frontier
     seen_keys = links.select(key).where(F.lit(False))
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         keys = links.join(frontier.select(member), member).select(key).distinct().join(seen_keys, key, "left_anti")
         keys = keys.checkpoint()
         nxt = (
@@ -73,4 +73,3 @@ def hops_from(links: DataFrame, source: str, key: str = "topic", member: str = "
         reached = reached.unionByName(nxt)
         seen_keys = seen_keys.unionByName(keys)
         frontier = nxt
-    raise RuntimeError(f"search did not finish in {max_rounds} rounds")
