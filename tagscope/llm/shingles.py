@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 BLANK_BYTES = b" \t\n\v\f\r"
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 # 0 for blanks, which end words; bytes of several-byte characters are never blanks.
 BYTE_VALUES = np.array([0 if b in BLANK_BYTES else b + 1 for b in range(256)], np.uint64)
@@ -66,7 +66,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = np.flatnonzero(begins)
     if not len(starts):
         return np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
-    size = 1 << max(int(len(data) - 1).bit_length(), 20)
+    size = 1 << max(int(len(data) - 1).bit_length(), 16)
     values *= _powers(size, BASE)[: len(data)]
     # The powers count from the start of the data; dividing by the word's first one makes its hash its own.
     hashes = np.add.reduceat(values, starts) * _powers(size, pow(BASE, -1, 1 << 64))[starts]
