@@ -122,7 +122,8 @@ def _links(docs: DataFrame, candidates: DataFrame, similarity: float) -> DataFra
     members = candidates.select(
         F.col("doc_id").alias("id"), "component", blocks.alias("blocks"), F.pmod(F.xxhash64("doc_id"), blocks).cast("int").alias("block")
     )
-    rows = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("id")).drop("id")
+    # The candidates grow with the corpus, so the join is planned the same way at every size.
+    rows = docs.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("id")).drop("id")
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
