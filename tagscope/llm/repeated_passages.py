@@ -34,8 +34,8 @@ def _windows(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray,
     words, starts = word_hashes(part.column("text"))
     first, second = run_hashes(words, length), run_hashes(words, length, SECOND_BASE)
     counts = np.maximum(np.diff(starts) - length + 1, 0)
-    texts = np.repeat(np.arange(len(counts)), counts)
-    positions = np.arange(len(texts)) - np.repeat(np.cumsum(counts) - counts, counts)
+    texts = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    positions = (np.arange(len(texts)) - np.repeat(np.cumsum(counts) - counts, counts)).astype(np.int32)
     at = starts[texts] + positions
     return first[at], second[at], texts, positions
 
@@ -164,7 +164,9 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     fragments = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         send, "part int, ids binary, texts binary, positions binary, first binary, second binary"
     )
-    return fragments.groupBy("part").applyInPandas(settle, "doc_id long, starts binary")
+    found = store(fragments.groupBy("part").applyInPandas(settle, "doc_id long, starts binary"), "repeated-windows")
+    sketch.destroy()
+    return found
 
 
 def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 BLANK_BYTES = b" \t\n\v\f\r"
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 2 << 20
 BASE = 0x9E3779B97F4A7C15
 # 0 for blanks, which end words; bytes of several-byte characters are never blanks.
 BYTE_VALUES = np.array([0 if b in BLANK_BYTES else b + 1 for b in range(256)], np.uint64)
