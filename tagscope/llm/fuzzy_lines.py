@@ -63,17 +63,25 @@ def _groups(signatures: DataFrame) -> DataFrame:
 
 
 def _connected(members: Column, similarity: float) -> Column:
-    """For each line of a group (structs ``line_id, shingles``), the least line that similar lines lead to."""
+    """For each line of a group (structs ``line_id, shingles``, by id), the least line that similar lines lead to.
+
+    Lines similar to the first one hang together through it, so only the others are compared with all.
+    """
 
     def similar(x: Column, y: Column) -> Column:
+        a, b = F.size(x["shingles"]), F.size(y["shingles"])
         common = F.size(F.array_intersect(x["shingles"], y["shingles"]))
-        return common >= similarity * (F.size(x["shingles"]) + F.size(y["shingles"]) - common)
+        return F.when(F.least(a, b) >= similarity * F.greatest(a, b), common >= similarity * (a + b - common)).otherwise(False)
 
     places = F.sequence(F.lit(0), F.size(members) - 1)
-    near = F.transform(members, lambda x: F.filter(places, lambda i: similar(x, F.get(members, i))))
+    all_near = lambda x: F.filter(places, lambda i: similar(x, F.get(members, i)))
+    near = F.transform(members, lambda x: F.when(similar(x, F.get(members, F.lit(0))), F.array(F.lit(0))).otherwise(all_near(x)))
     start = F.struct(near.alias("near"), F.transform(members, lambda x: x["line_id"]).alias("least"))
     step = lambda s: F.transform(s["near"], lambda places_: F.array_min(F.transform(places_, lambda i: F.get(s["least"], i))))
-    return F.aggregate(places, start, lambda s, _: F.struct(s["near"].alias("near"), step(s).alias("least")))["least"]
+    rounds = F.filter(near, lambda places_: F.get(places_, F.lit(0)) != 0)
+    return F.aggregate(
+        F.concat(F.array(F.array(F.lit(0))), rounds), start, lambda s, _: F.struct(s["near"].alias("near"), step(s).alias("least"))
+    )["least"]
 
 
 def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
