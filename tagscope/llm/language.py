@@ -26,7 +26,7 @@ from .tables import read_table, store
 UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 1000
 FEATURES = 2048
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 18
 
 # Families by ISO 639-1 code.  A language that is not listed is a family of its own.
 FAMILIES = {

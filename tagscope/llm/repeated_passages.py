@@ -110,10 +110,17 @@ def _later(first: np.ndarray, second: np.ndarray, ids: np.ndarray) -> np.ndarray
     return later
 
 
+def _by_document(ids: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Each id once, with its positions as little-endian 32-bit numbers."""
+    order = np.argsort(ids, kind="stable")
+    own, firsts = np.unique(ids[order], return_index=True)
+    return own, [p.tobytes() for p in np.split(positions[order].astype("<u4"), firsts[1:])] if len(own) else []
+
+
 def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, starts``: first words of the windows that also start in a document with a smaller id.
 
-    A document can have several rows; ``starts`` is an array of little-endian 32-bit numbers.
+    Each such document has one row; ``starts`` is an array of little-endian 32-bit numbers.
     """
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, length))
@@ -155,16 +162,23 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
         ids, positions, hashed = map(np.concatenate, (ids, positions, hashed))
         later = ~hashed
         later[hashed] = _later(np.frombuffer(b"".join(rows["first"]), np.uint64), np.frombuffer(b"".join(rows["second"]), "<u4"), ids[hashed])
-        ids, positions = ids[later], positions[later]
-        order = np.argsort(ids, kind="stable")
-        own, starts = np.unique(ids[order], return_index=True)
-        found = np.split(positions[order].astype("<u4"), starts[1:]) if len(own) else []
-        return pd.DataFrame({"doc_id": own, "starts": [p.tobytes() for p in found]})
+        own, starts = _by_document(ids[later], positions[later])
+        part = own % groups
+        packed = [(p, own[part == p].tobytes(), [s for s, q in zip(starts, part) if q == p]) for p in np.unique(part)]
+        return pd.DataFrame(packed, columns=["part", "ids", "starts"])
+
+    def gather(rows: pd.DataFrame) -> pd.DataFrame:
+        """One row for each document, from what every group found in it."""
+        found = [s for starts in rows["starts"] for s in starts]
+        ids = np.frombuffer(b"".join(rows["ids"]), np.int64)
+        own, starts = _by_document(np.repeat(ids, [len(s) // 4 for s in found]), np.frombuffer(b"".join(found), "<u4"))
+        return pd.DataFrame({"doc_id": own, "starts": starts})
 
     fragments = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         send, "part int, ids binary, texts binary, positions binary, first binary, second binary"
     )
-    found = store(fragments.groupBy("part").applyInPandas(settle, "doc_id long, starts binary"), "repeated-windows")
+    settled = fragments.groupBy("part").applyInPandas(settle, "part long, ids binary, starts array<binary>")
+    found = store(settled.groupBy("part").applyInPandas(gather, "doc_id long, starts binary"), "repeated-windows")
     sketch.destroy()
     return found
 
@@ -175,8 +189,7 @@ def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     Windows are judged on the input, not on what is left.  A null text has no words.  Rows without a ``doc_id``
     are compared with nothing and keep all words.  Rows that repeat a ``doc_id`` must repeat its text too.
     """
-    found = repeated_windows(docs, length).groupBy("doc_id").agg(F.collect_list("starts").alias("starts"))
-    rows = docs.select("doc_id", "text").join(found, "doc_id", "left")
+    rows = docs.select("doc_id", "text").join(repeated_windows(docs, length).hint("merge"), "doc_id", "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -186,7 +199,7 @@ def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
                 counts.append(len(words))
                 covered = np.zeros(len(words) + 1, np.int64)
                 if found is not None:
-                    starts = np.unique(np.frombuffer(b"".join(found), "<u4").astype(np.int64))
+                    starts = np.unique(np.frombuffer(found, "<u4").astype(np.int64))
                     covered[starts] += 1
                     np.subtract.at(covered, starts + length, 1)
                 left = np.cumsum(covered[:-1]) == 0
