@@ -21,7 +21,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, store
+from .tables import in_small_batches, read_table, store
 
 UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 1000
@@ -98,7 +98,7 @@ def _examples(labelled: DataFrame, rows_per_language: int) -> DataFrame:
 
 def fit(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Learns from the rows of ``labelled`` (``doc_id, text, lang``) that have both text and language."""
-    labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
+    labelled = in_small_batches(labelled).select("doc_id", "text", "lang").where("text is not null and lang is not null")
     examples = store(_examples(labelled, rows_per_language), "examples")
     examples = examples.select("lang", array_to_vector("features").alias("features")).coalesce(4).cache()
     families: dict[str, list[str]] = {}

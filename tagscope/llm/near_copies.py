@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.traversal import unit_components
 from .shingles import BASE, mix, run_hashes, text_slices, word_hashes
-from .tables import keep_by_id, read_table, store
+from .tables import in_small_batches, keep_by_id, read_table, store
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -167,7 +167,7 @@ def near_copies(docs: DataFrame, similarity: float = SIMILARITY, recall: float =
     this similar, and ``class_id`` the smallest id that a chain of such links reaches.  A null text is empty, and
     all empty texts are copies.  Rows without a ``doc_id`` are left out; rows that repeat one count as copies.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    docs = in_small_batches(docs).select("doc_id", "text").where("doc_id is not null")
     signed = store(_signatures(docs, prefix_length(similarity, recall)), "signatures")
     same = ["set_a", "set_b", "shingles"]
     classes = store(signed.groupBy(*same).agg(F.min("doc_id").alias("copy_of")), "copies")

@@ -23,7 +23,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import read_table, store
+from .tables import in_small_batches, read_table, store
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -74,7 +74,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = SEQUE
                     rows.append((doc_id, n, start, end - start, zlib.crc32(ids[start:end].tobytes())))
             yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
 
-    return docs.select("doc_id", "text").mapInPandas(pieces, PIECE_COLUMNS)
+    return in_small_batches(docs).select("doc_id", "text").mapInPandas(pieces, PIECE_COLUMNS)
 
 
 def fewest_sequences(lengths: np.ndarray, capacity: int) -> int:

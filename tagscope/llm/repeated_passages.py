@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .shingles import BASE, run_hashes, text_slices, word_hashes
-from .tables import read_table, store
+from .tables import in_small_batches, read_table, store
 
 WINDOW_WORDS = 13
 ROWS, CELL_BITS, CHUNK_BITS = 2, 28, 21
@@ -122,6 +122,7 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
 
     Each such document has one row; ``starts`` is an array of little-endian 32-bit numbers.
     """
+    docs = in_small_batches(docs)
     groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, length))
 

@@ -29,6 +29,15 @@ def store(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, to be handed to Python 1000 rows at a time from now on in this session.
+
+    Texts can be long, and a worker holds a whole batch at once.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return docs
+
+
 def bucket_count(rows: int) -> int:
     """Buckets for :func:`running_start`: they grow with the table, so that each holds a bounded share."""
     return 256 + rows // 50_000
