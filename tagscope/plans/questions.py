@@ -6,12 +6,12 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.text import fold_accents
 from ..sources.tables import AGENDA_COLUMNS, Tables
 
 SEARCH_COLUMNS = ("title", "detail", "topics_raw")
-LONG_VALUE = 64
 
 
 def search_items(spark: SparkSession, base_dir: str, phrase: str = "cambio climático", columns=SEARCH_COLUMNS) -> DataFrame:
@@ -34,17 +34,15 @@ def profile_table(spark: SparkSession, base_dir: str, columns=tuple(AGENDA_COLUM
     """Per column: rows, non-null rows and distinct non-null values (text compared exactly).
 
     The table is unpivoted to (column, value) pairs and counted per pair first (partial aggregation on
-    the map side), then per column, so every column is profiled in one pass with no driver loop.  Values
-    longer than 64 characters are represented by their SHA-256 digest (prefixed with a NUL character,
-    so a digest never equals a short value): long free text is not shuffled, and distinct texts stay
-    distinct barring a 256-bit collision.
+    the map side), then per column, so every column is profiled in one pass with no driver loop.  Values are
+    represented by their SHA-256 digests, so free text is not shuffled; distinct values stay distinct barring a
+    256-bit collision.  Timestamps count as instants, whatever the session's time zone.
     """
     agenda = Tables(spark, base_dir).agenda
 
     def value_of(c: str):
-        text = F.col(c).cast("string")
-        digest = F.concat(F.lit("\u0000"), F.sha2(text, 256))
-        return F.when(F.length(text) > LONG_VALUE, digest).otherwise(text)
+        instant = isinstance(agenda.schema[c].dataType, T.TimestampType)
+        return F.sha2((F.unix_micros(c) if instant else F.col(c)).cast("string"), 256)
 
     pairs = agenda.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), value_of(c).alias("value")) for c in columns])).alias("p")

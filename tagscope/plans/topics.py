@@ -365,7 +365,7 @@ WHERE topic IS NOT NULL AND topic NOT IN (SELECT topic FROM valid_taxonomy) GROU
 def unused_taxonomy_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated taxonomy topics that no study mentions."""
     t = Tables(spark, base_dir)
-    mentioned = _mentions(t, carry=()).where(F.col("topic").isNotNull()).select("topic")
+    mentioned = _mentions(t, carry=()).where(F.col("topic").isNotNull()).select("topic").distinct()
     return taxonomy.valid_taxonomy(t.taxonomy).join(mentioned, "topic", "left_anti")
 
 

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .current_table import read_if_present
+
 LOG_SCHEMA = T.StructType(
     [T.StructField("batch_id", T.LongType(), False), T.StructField("attempt", T.StringType(), False)]
 )
@@ -25,10 +26,7 @@ class BatchLog:
         self.path = path.rstrip("/")
 
     def committed(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
-        except AnalysisException:
-            return None
+        return read_if_present(self.spark, f"{self.path}/log", LOG_SCHEMA)
 
     def has(self, batch_id: int) -> bool:
         log = self.committed()
@@ -48,10 +46,7 @@ class BatchLog:
         """All committed rows, with their ``batch_id``."""
         full = T.StructType(list(schema.fields) + list(LOG_SCHEMA.fields))
         log = self.committed()
-        try:
-            data = self.spark.read.schema(full).option("basePath", f"{self.path}/data").parquet(f"{self.path}/data")
-        except AnalysisException:
-            data = None
+        data = None if log is None else read_if_present(self.spark, f"{self.path}/data", full)
         if log is None or data is None:
             return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in full.fields])
         return data.join(log, ["batch_id", "attempt"], "left_semi").drop("attempt")

@@ -11,11 +11,12 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .current_table import read_if_present
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("published_at", T.LongType(), False),
@@ -42,9 +43,8 @@ class VersionedExport:
         return self.spark.read.format(fmt).schema(df.schema).load(data_path)
 
     def latest_path(self) -> tuple[str, str] | None:
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.path}/log")
-        except AnalysisException:
+        log = read_if_present(self.spark, f"{self.path}/log", LOG_SCHEMA)
+        if log is None:
             return None
         row = log.orderBy(F.desc("published_at"), F.desc("data_path")).limit(1).collect()
         return (row[0].data_path, row[0].fmt) if row else None
