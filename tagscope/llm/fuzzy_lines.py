@@ -62,8 +62,8 @@ def _groups(signatures: DataFrame) -> DataFrame:
     return store(sets.distinct().withColumn("group", F.monotonically_increasing_id()), "line-groups")
 
 
-def _connected(members: Column, similarity: float) -> Column:
-    """For each line of a group (structs ``line_id, shingles``, by id), the least line that similar lines lead to.
+def _near(members: Column, similarity: float) -> Column:
+    """For each line of a group (structs ``line_id, shingles``, by id), the places of lines that it hangs together with.
 
     Lines similar to the first one hang together through it, so only the others are compared with all.
     """
@@ -75,13 +75,14 @@ def _connected(members: Column, similarity: float) -> Column:
 
     places = F.sequence(F.lit(0), F.size(members) - 1)
     all_near = lambda x: F.filter(places, lambda i: similar(x, F.get(members, i)))
-    near = F.transform(members, lambda x: F.when(similar(x, F.get(members, F.lit(0))), F.array(F.lit(0))).otherwise(all_near(x)))
-    start = F.struct(near.alias("near"), F.transform(members, lambda x: x["line_id"]).alias("least"))
-    step = lambda s: F.transform(s["near"], lambda places_: F.array_min(F.transform(places_, lambda i: F.get(s["least"], i))))
-    rounds = F.filter(near, lambda places_: F.get(places_, F.lit(0)) != 0)
-    return F.aggregate(
-        F.concat(F.array(F.array(F.lit(0))), rounds), start, lambda s, _: F.struct(s["near"].alias("near"), step(s).alias("least"))
-    )["least"]
+    return F.transform(members, lambda x: F.when(similar(x, F.get(members, F.lit(0))), F.array(F.lit(0))).otherwise(all_near(x)))
+
+
+def _first_reached(line_ids: Column, near: Column) -> Column:
+    """For each line of a group, the least line that ``near`` leads to over any number of steps."""
+    rounds = F.filter(near, lambda places: F.get(places, F.lit(0)) != 0)
+    step = lambda least: F.transform(near, lambda places: F.array_min(F.transform(places, lambda i: F.get(least, i))))
+    return F.aggregate(F.concat(F.array(F.array(F.lit(0))), rounds), line_ids, lambda least, _: step(least))
 
 
 def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -94,7 +95,10 @@ def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFra
     sets = found.select("line_id", F.transform(_shingles(F.col("line")), lambda s: F.hash(s)).alias("shingles"))
     together = members.join(store(sets, "line-shingles"), "line_id").groupBy("group")
     together = together.agg(F.array_sort(F.collect_list(F.struct("line_id", "shingles"))).alias("members"))
-    pairs = together.select(F.explode(F.arrays_zip("members.line_id", _connected(F.col("members"), similarity).alias("first"))).alias("p"))
+    # Each step is stored, so that no array is built anew for every element that is looked up in it.
+    compared = store(together, "line-members").select("members.line_id", _near(F.col("members"), similarity).alias("near"))
+    reached = _first_reached(F.col("line_id"), F.col("near")).alias("first")
+    pairs = store(compared, "near-lines").select(F.explode(F.arrays_zip("line_id", reached)).alias("p"))
     links = store(pairs.select("p.line_id", "p.first").distinct(), "line-links")
     components = unit_components(links, key="first", member="line_id").select("line_id", "component")
     joined = signatures.select("a", "b", "line_id").join(components, "line_id", "left")
