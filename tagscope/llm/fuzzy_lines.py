@@ -17,22 +17,24 @@ from pyspark.sql import functions as F
 from ..operators.traversal import unit_components
 from .tables import read_table, store
 
-# Eight characters from each word's start on, fewer at the end of the line.
-SHINGLES = r"(?<![^\s])(?=(\S.{0,7}))"
+# Eight characters from each word's start on, fewer at the end of the line.  The rest of the word is passed over.
+SHINGLES = r"(?=(\S.{0,7}))\S+"
+BLANKS = " \t\x0b\f\r"
 SIMILARITY = 0.8
 BANDS, BAND_VALUES = 12, 3
 BLOCK_LINES = 24
+SKETCH_WORDS = 4
 
 
 def _lines(docs: DataFrame) -> DataFrame:
     """``doc_id, nth, a, b, line`` for every line that is not blank; ``a`` and ``b`` are two hashes of it."""
     lines = docs.select("doc_id", F.posexplode(F.split(F.lower("text"), "\n")).alias("nth", "line"))
-    lines = lines.where(F.rlike("line", F.lit(r"\S")))
+    lines = lines.where(F.btrim("line", F.lit(BLANKS)) != "")
     return lines.select("doc_id", "nth", F.xxhash64(F.lit(1), "line").alias("a"), F.xxhash64(F.lit(2), "line").alias("b"), "line")
 
 
 def _shingles(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1)))
+    return F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
@@ -42,36 +44,50 @@ def _signatures(lines: DataFrame) -> DataFrame:
     """
     distinct = lines.groupBy("a", "b").agg(F.first("line").alias("line"))
     shingles = distinct.select("a", "b", F.explode(_shingles(F.col("line"))).alias("shingle"))
-    hashed = shingles.select("a", "b", F.xxhash64("shingle").alias("shingle"))
-    values = [F.min(F.xxhash64("shingle", F.lit(i))).alias(f"v{i}") for i in range(BANDS * BAND_VALUES)]
-    band = lambda i: F.xxhash64(*[f"v{i * BAND_VALUES + j}" for j in range(BAND_VALUES)])
+    hashed = shingles.select("a", "b", F.hash("shingle").alias("shingle"))
+    values = [F.min(F.hash(F.lit(i), "shingle")).alias(f"v{i}") for i in range(BANDS * BAND_VALUES)]
+    band = lambda i: F.xxhash64(F.lit(i), *[f"v{i * BAND_VALUES + j}" for j in range(BAND_VALUES)])
     signed = hashed.groupBy("a", "b").agg(*values).select("a", "b", F.array(*map(band, range(BANDS))).alias("bands"))
     return store(signed.withColumn("line_id", F.monotonically_increasing_id()), "line-signatures")
 
 
 def _groups(signatures: DataFrame) -> DataFrame:
     """``group, line_ids``: every different set of lines to compare, from all buckets with two lines or more."""
-    keys = signatures.select("line_id", F.posexplode("bands").alias("band", "key"))
-    buckets = keys.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    keys = signatures.select("line_id", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("shuffle_hash")
     blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
-    members = keys.join(buckets, ["band", "key"]).withColumn("blocks", blocks)
+    members = keys.join(buckets, "key").withColumn("blocks", blocks)
     members = members.withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
     paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = paired.groupBy("band", "key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+    met = paired.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     sets = met.agg(F.array_sort(F.collect_list("line_id")).alias("line_ids")).select("line_ids").where("size(line_ids) > 1")
     return store(sets.distinct().withColumn("group", F.monotonically_increasing_id()), "line-groups")
 
 
+def _parities(shingles: Column) -> list[Column]:
+    """A sketch of a set of hashes: 64 bits for each column, of which every hash turns over one.
+
+    The sketches of two sets differ in no more bits than the sets differ in hashes.
+    """
+    bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)))
+    part = lambda k: F.filter(shingles, lambda s: F.pmod(F.shiftright(s, 6), F.lit(SKETCH_WORDS)) == k)
+    turned = lambda k: F.aggregate(part(k), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s)))
+    return [turned(k).alias(f"p{k}") for k in range(SKETCH_WORDS)]
+
+
 def _near(members: Column, similarity: float) -> Column:
-    """For each line of a group (structs ``line_id, shingles``, by id), the places of lines that it hangs together with.
+    """For each line of a group (structs of ``line_id, n, shingles`` and sketch, by id), the places of lines that it hangs together with.
 
-    Lines similar to the first one hang together through it, so only the others are compared with all.
+    Lines similar to the first one hang together through it, so only the others are compared with all.  Two sketches
+    that differ in too many bits rule out that the lines are similar; all other pairs are compared exactly.
     """
 
     def similar(x: Column, y: Column) -> Column:
-        a, b = F.size(x["shingles"]), F.size(y["shingles"])
+        both = x["n"] + y["n"]
+        bits = sum((F.bit_count(x[f"p{k}"].bitwiseXOR(y[f"p{k}"])) for k in range(SKETCH_WORDS)), F.lit(0))
         common = F.size(F.array_intersect(x["shingles"], y["shingles"]))
-        return F.when(F.least(a, b) >= similarity * F.greatest(a, b), common >= similarity * (a + b - common)).otherwise(False)
+        within = bits <= both * ((1 - similarity) / (1 + similarity)) + 1e-6
+        return F.when(within, common >= similarity * (both - common)).otherwise(False)
 
     places = F.sequence(F.lit(0), F.size(members) - 1)
     all_near = lambda x: F.filter(places, lambda i: similar(x, F.get(members, i)))
@@ -86,23 +102,24 @@ def _first_reached(line_ids: Column, near: Column) -> Column:
 
 
 def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``a, b, component`` for every different line; equal components hang together through similar lines."""
+    """``a, b, component`` for every different line that has a similar one; similar lines share their component."""
     signatures = _signatures(lines)
     groups = _groups(signatures)
     members = groups.select("group", F.explode("line_ids").alias("line_id"))
     wanted = signatures.select("a", "b", "line_id").join(members.select("line_id").distinct(), "line_id").hint("merge")
     found = lines.select("a", "b", "line").join(wanted, ["a", "b"]).groupBy("line_id").agg(F.first("line").alias("line"))
-    sets = found.select("line_id", F.transform(_shingles(F.col("line")), lambda s: F.hash(s)).alias("shingles"))
-    together = members.join(store(sets, "line-shingles"), "line_id").groupBy("group")
-    together = together.agg(F.array_sort(F.collect_list(F.struct("line_id", "shingles"))).alias("members"))
+    hashes = F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s)))
+    sets = store(found.select("line_id", hashes.alias("shingles")), "line-shingles")
+    sets = sets.select("line_id", F.size("shingles").alias("n"), *_parities(F.col("shingles")), "shingles")
+    together = members.join(sets, "line_id").groupBy("group")
+    together = together.agg(F.array_sort(F.collect_list(F.struct(*sets.columns))).alias("members"))
     # Each step is stored, so that no array is built anew for every element that is looked up in it.
     compared = store(together, "line-members").select("members.line_id", _near(F.col("members"), similarity).alias("near"))
     reached = _first_reached(F.col("line_id"), F.col("near")).alias("first")
     pairs = store(compared, "near-lines").select(F.explode(F.arrays_zip("line_id", reached)).alias("p"))
     links = store(pairs.select("p.line_id", "p.first").distinct(), "line-links")
-    components = unit_components(links, key="first", member="line_id").select("line_id", "component")
-    joined = signatures.select("a", "b", "line_id").join(components, "line_id", "left")
-    return joined.select("a", "b", F.coalesce("component", "line_id").alias("component"))
+    components = unit_components(links, key="first", member="line_id").where("component_size > 1")
+    return signatures.select("a", "b", "line_id").join(components, "line_id").select("a", "b", "component")
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -114,10 +131,15 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame
     """
     docs = docs.select("doc_id", "text")
     lines = _lines(docs)
-    known = store(lines.select("doc_id", "nth", "a", "b").join(line_components(lines, similarity), ["a", "b"]), "lines")
+    components = line_components(lines, similarity)
+    # A line without a similar one is its own component, named by both of its hashes.
+    named = lines.select("doc_id", "nth", "a", "b").join(components, ["a", "b"], "left")
+    own = F.col("component").isNull()
+    key = [F.when(own, F.col("a")).otherwise(F.col("component")).alias("a"), F.when(own, F.col("b")).otherwise(-1).alias("b")]
+    known = store(named.select("doc_id", "nth", *key), "lines")
     place = F.struct("doc_id", "nth")
-    firsts = store(known.groupBy("component").agg(F.min(place).alias("first")), "first-lines")
-    judged = known.join(firsts, "component").withColumn("stays", place.eqNullSafe(F.col("first")))
+    firsts = store(known.groupBy("a", "b").agg(F.min(place).alias("first")), "first-lines")
+    judged = known.join(firsts, ["a", "b"]).withColumn("stays", place.eqNullSafe(F.col("first")))
     removed = F.array_sort(F.collect_set(F.when(~F.col("stays"), F.col("nth"))))
     by_doc = judged.select(F.col("doc_id").alias("id"), "nth", "stays").groupBy("id").agg(F.count(F.lit(1)).alias("n_lines"), removed.alias("removed"))
     ids = docs.select("doc_id").distinct()

@@ -13,6 +13,8 @@ from ..session import new_run_dir
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -22,10 +24,17 @@ def store(df: DataFrame, label: str) -> DataFrame:
     """``df`` written once as Parquet under the shared checkpoint folder and read back.
 
     This cuts the lineage: what follows survives lost executors without recomputing ``df``, and row
-    numbers given before the write stay fixed.
+    numbers given before the write stay fixed.  The shuffle files of the write are not needed after it, so
+    Spark removes them at once rather than when the driver next collects its garbage.
     """
     path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP, "false")
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
