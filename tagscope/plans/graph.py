@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bridges, graph, taxonomy, traversal
+from ..operators import bridges, graph, ranking, taxonomy, traversal
 from ..session import checkpoint_dir
 from ..sources.versioned import VersionedExport
 from ..sources.tables import Tables
@@ -104,6 +104,17 @@ WHERE (kind = 'topic' AND name IN (SELECT topic FROM sub)) OR (kind = 'unit' AND
 """
 
 
+def graph_topic_choices(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
+    """The graph's topics in binary order, numbered, to choose from when narrowing the graph."""
+    return ranking.positions(edges_table(Tables(spark, base_dir), units), "topic")
+
+
+GRAPH_TOPIC_CHOICES_SQL = f"""
+WITH {GRAPH_EDGES_CTE}
+SELECT topic, CAST(row_number() OVER (ORDER BY topic) AS INTEGER) AS position FROM (SELECT DISTINCT topic FROM edges)
+"""
+
+
 def cluster_colors(spark: SparkSession, base_dir: str, palette: dict | None = None) -> DataFrame:
     """Display colour of each graph topic from its cluster, with a default for other clusters.
 
