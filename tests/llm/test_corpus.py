@@ -116,6 +116,27 @@ def test_fuzzy_lines(spark, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_fuzzy_lines_against_all_pairs(spark):
+    r = random.Random(7)
+    word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 9)))
+    lines = [" ".join(word() for _ in range(r.choice([1, 4, 30, 60]))) for _ in range(30)]
+    for _ in range(90):  # edits of earlier lines, near and far, so that some only hang together through others
+        words = r.choice(lines).split()
+        for _ in range(r.randint(0, 3)):
+            words[r.randrange(len(words))] = word()
+        lines.append(" ".join(words))
+    sets = [{x[m.start() : m.start() + 8] for m in re.finditer(r"\S+", x)} for x in lines]
+    first = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((first[i], first[j]))
+                first = [low if x == high else x for x in first]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {x.doc_id: x.removed for x in fuzzy_lines.repeated_lines(rows).collect()}
+    assert found == {i: [0] if x != i else [] for i, x in enumerate(first)}
+
+
 def test_mixing(docs, empty):
     found = mixing.words_taken(docs).collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.words_taken(docs).collect()))
