@@ -53,8 +53,9 @@ def _signatures(lines: DataFrame) -> DataFrame:
 
 def _groups(signatures: DataFrame) -> DataFrame:
     """``group, line_ids``: every different set of lines to compare, from all buckets with two lines or more."""
-    keys = signatures.select("line_id", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").hint("shuffle_hash")
+    # Counting and joining read the same shuffled keys; the count names line_id so that both need the same columns.
+    keys = signatures.select("line_id", F.explode("bands").alias("key")).repartition("key")
+    buckets = keys.groupBy("key").agg(F.count("line_id").alias("n")).where("n > 1").hint("shuffle_hash")
     blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
     members = keys.join(buckets, "key").withColumn("blocks", blocks)
     members = members.withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
@@ -75,30 +76,42 @@ def _parities(shingles: Column) -> list[Column]:
     return [turned(k).alias(f"p{k}") for k in range(SKETCH_WORDS)]
 
 
-def _near(members: Column, similarity: float) -> Column:
-    """For each line of a group (structs of ``line_id, n, shingles`` and sketch, by id), the places of lines that it hangs together with.
+def _similar(x: Column, y: Column, similarity: float) -> Column:
+    """Whether two lines (structs of ``n, shingles`` and sketch) are similar.
 
-    Lines similar to the first one hang together through it, so only the others are compared with all.  Two sketches
-    that differ in too many bits rule out that the lines are similar; all other pairs are compared exactly.
+    Two sketches that differ in too many bits rule it out; all other pairs are compared exactly.
     """
+    both = x["n"] + y["n"]
+    bits = sum((F.bit_count(x[f"p{k}"].bitwiseXOR(y[f"p{k}"])) for k in range(SKETCH_WORDS)), F.lit(0))
+    common = F.size(F.array_intersect(x["shingles"], y["shingles"]))
+    within = bits <= both * ((1 - similarity) / (1 + similarity)) + 1e-6
+    return F.when(within, common >= similarity * (both - common)).otherwise(False)
 
-    def similar(x: Column, y: Column) -> Column:
-        both = x["n"] + y["n"]
-        bits = sum((F.bit_count(x[f"p{k}"].bitwiseXOR(y[f"p{k}"])) for k in range(SKETCH_WORDS)), F.lit(0))
-        common = F.size(F.array_intersect(x["shingles"], y["shingles"]))
-        within = bits <= both * ((1 - similarity) / (1 + similarity)) + 1e-6
-        return F.when(within, common >= similarity * (both - common)).otherwise(False)
 
+def _centres(members: Column, similarity: float) -> Column:
+    """For each line of a group, the place of its centre: the first centre it is similar to, or else itself."""
+
+    def settle(centres: Column, i: Column) -> Column:
+        near = F.filter(centres, lambda centre, j: (centre == j) & _similar(F.get(members, j), F.get(members, i), similarity))
+        return F.array_append(centres, F.coalesce(F.get(near, F.lit(0)), i))
+
+    return F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), F.array().cast("array<int>"), settle)
+
+
+def _reached(members: Column, centres: Column, similarity: float) -> Column:
+    """For each line of a group, its centre and those of all similar lines around an earlier centre.
+
+    Lines around the same centre hang together through it and are not compared with each other.
+    """
     places = F.sequence(F.lit(0), F.size(members) - 1)
-    all_near = lambda x: F.filter(places, lambda i: similar(x, F.get(members, i)))
-    return F.transform(members, lambda x: F.when(similar(x, F.get(members, F.lit(0))), F.array(F.lit(0))).otherwise(all_near(x)))
 
+    def reached(x: Column, i: Column) -> Column:
+        own = F.get(centres, i)
+        near = F.filter(places, lambda j: F.when(F.get(centres, j) < own, _similar(x, F.get(members, j), similarity)).otherwise(False))
+        ids = F.transform(near, lambda j: F.get(members, F.get(centres, j))["line_id"])
+        return F.struct(x["line_id"].alias("line_id"), F.array_distinct(F.array_append(ids, F.get(members, own)["line_id"])).alias("centres"))
 
-def _first_reached(line_ids: Column, near: Column) -> Column:
-    """For each line of a group, the least line that ``near`` leads to over any number of steps."""
-    rounds = F.filter(near, lambda places: F.get(places, F.lit(0)) != 0)
-    step = lambda least: F.transform(near, lambda places: F.array_min(F.transform(places, lambda i: F.get(least, i))))
-    return F.aggregate(F.concat(F.array(F.array(F.lit(0))), rounds), line_ids, lambda least, _: step(least))
+    return F.transform(members, reached)
 
 
 def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -112,13 +125,11 @@ def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFra
     sets = store(found.select("line_id", hashes.alias("shingles")), "line-shingles")
     sets = sets.select("line_id", F.size("shingles").alias("n"), *_parities(F.col("shingles")), "shingles")
     together = members.join(sets, "line_id").groupBy("group")
-    together = together.agg(F.array_sort(F.collect_list(F.struct(*sets.columns))).alias("members"))
-    # Each step is stored, so that no array is built anew for every element that is looked up in it.
-    compared = store(together, "line-members").select("members.line_id", _near(F.col("members"), similarity).alias("near"))
-    reached = _first_reached(F.col("line_id"), F.col("near")).alias("first")
-    pairs = store(compared, "near-lines").select(F.explode(F.arrays_zip("line_id", reached)).alias("p"))
-    links = store(pairs.select("p.line_id", "p.first").distinct(), "line-links")
-    components = unit_components(links, key="first", member="line_id").where("component_size > 1")
+    together = together.agg(F.collect_list(F.struct(*sets.columns)).alias("members"))
+    centred = together.select("members", _centres(F.col("members"), similarity).alias("centres"))
+    near = centred.select(F.explode(_reached(F.col("members"), F.col("centres"), similarity)).alias("line"))
+    links = store(near.select("line.line_id", F.explode("line.centres").alias("centre")).distinct(), "line-links")
+    components = unit_components(links, key="centre", member="line_id").where("component_size > 1")
     return signatures.select("a", "b", "line_id").join(components, "line_id").select("a", "b", "component")
 
 
