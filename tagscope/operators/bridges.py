@@ -5,7 +5,7 @@ labels are aliased (after the split, because an alias target may itself contain
 sector cells are split the same way and each token is parsed as an integer code; tokens that are not
 codes are routed to a quarantine table instead of failing the job.
 
-All bridges are narrow transformations of the agenda (generators plus projections): no shuffle.
+All bridges are generators and projections over the agenda; only the alias table is joined.
 """
 
 from __future__ import annotations
@@ -16,46 +16,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import code_value, split_tags, strip_labels
-from .lookups import MAX_INLINE_ENTRIES, bounded_pairs, map_literal, replace_whole
+from .lookups import map_literal, replace_whole
 from .selection import ALL, filter_units
 
 
 class TopicAliases:
     """Whole-label replacements applied to stripped topic tokens.
 
-    Small alias tables become a map literal; larger ones are applied with a join.
+    A stored alias table is joined, and the planner broadcasts it if it is small; a dict becomes an expression.
     """
 
-    def __init__(self, aliases: DataFrame | dict | None, max_inline: int = MAX_INLINE_ENTRIES):
-        self._df = None
-        self._map = None
-        if aliases is None:
-            self._map = map_literal([])
-        elif isinstance(aliases, dict):
-            self._map = map_literal(aliases.items())
-        else:
-            pairs = bounded_pairs(aliases, "from_label", "to_label", max_inline)
-            if pairs is None:
-                self._df = aliases.select("from_label", "to_label")
-            else:
-                self._map = map_literal(pairs)
+    def __init__(self, aliases: DataFrame | dict | None):
+        self._table = aliases.select("from_label", "to_label") if isinstance(aliases, DataFrame) else None
+        self._map = map_literal((aliases or {}).items()) if self._table is None else None
 
     def apply(self, df: DataFrame, label_col: str, out_col: str) -> DataFrame:
-        if self._map is not None:
+        if self._table is None:
             return df.withColumn(out_col, replace_whole(F.col(label_col), self._map))
-        joined = df.join(self._df, df[label_col] == self._df["from_label"], "left")
-        return joined.withColumn(out_col, F.coalesce(F.col("to_label"), F.col(label_col))).drop(
-            "from_label", "to_label"
-        )
-
-    @property
-    def inline(self) -> bool:
-        """True when the aliases are applied as an expression rather than a join."""
-        return self._map is not None
-
-    def expr(self, label: Column) -> Column:
-        """The alias as a column expression (only when ``inline``)."""
-        return replace_whole(label, self._map)
+        joined = df.join(self._table, F.col(label_col) == F.col("from_label"), "left")
+        return joined.withColumn(out_col, F.coalesce("to_label", label_col)).drop("from_label", "to_label")
 
 
 def as_aliases(aliases) -> TopicAliases:
@@ -91,13 +70,10 @@ def topic_mentions(
     return mapped.select("row_id", "pos", "topic", *carry)
 
 
-def topic_set_column(aliases: TopicAliases, cell: str = "topics_raw") -> Column | None:
-    """Per-row array of distinct non-null cleaned topics, computed without leaving the row."""
-    if not aliases.inline:
-        return None
-    tokens = split_tags(cell)
-    cleaned = F.transform(tokens, lambda t: aliases.expr(strip_labels(t)))
-    return F.array_distinct(F.filter(cleaned, lambda t: t.isNotNull()))
+def topic_sets(agenda: DataFrame, aliases=None, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per study: ``row_id``, the ``carry`` columns and ``topics``, its distinct topics in order."""
+    mentions = topic_mentions(agenda, aliases, carry=carry)
+    return mentions.groupBy("row_id", *carry).agg(F.array_sort(F.collect_set("topic")).alias("topics"))
 
 
 def code_tokens(agenda: DataFrame, column: str, carry: Sequence[str] = ()) -> DataFrame:

@@ -1,29 +1,12 @@
-"""Small dimension lookups turned into column expressions.
-
-A whole-label alias table is a dimension of a few entries.  Rather than joining every tag mention
-against it, it is read once (with a hard row bound) and inlined as a map literal, so the mention
-pipeline stays a narrow, code-generated projection with no exchange at all.  When the table is larger
-than the bound, callers fall back to an ordinary join that the planner may broadcast by its own size
-threshold or run as a sort-merge join.
-"""
+"""Fixed mappings of a few entries, such as display colours, as column expressions."""
 
 from __future__ import annotations
 
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MAX_INLINE_ENTRIES = 10_000
-
-
-def bounded_pairs(dim: DataFrame, key: str, value: str, max_entries: int = MAX_INLINE_ENTRIES):
-    """Return ``[(key, value), ...]`` of a dimension, or None when it has more than ``max_entries`` rows."""
-    rows = dim.select(key, value).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        return None
-    return [(r[0], r[1]) for r in rows]
-
 
 def map_literal(pairs) -> Column:
     """A MAP<string,string> literal built from key/value pairs (null keys are skipped)."""

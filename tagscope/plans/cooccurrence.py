@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bridges, cooccurrence, selection
@@ -10,29 +10,10 @@ from ..sources.tables import Tables
 from .sql_common import GAP_MENTIONS_CTE, SECTOR_MENTIONS_CTE, TOPIC_MENTIONS_CTE
 
 
-def _with_topic_sets(t: Tables, agenda: DataFrame) -> tuple[DataFrame, Column]:
-    """Agenda rows with a per-row array of distinct cleaned topics.
-
-    With an inlined alias table this is a projection of each row; otherwise the topic bridge is
-    grouped back by row.
-    """
-    aliases = bridges.as_aliases(t.topic_aliases)
-    inline = bridges.topic_set_column(aliases)
-    if inline is not None:
-        return agenda.withColumn("_topics", inline), F.col("_topics")
-    mentions = bridges.topic_mentions(agenda, aliases, carry=())
-    sets = mentions.where(F.col("topic").isNotNull()).groupBy("row_id").agg(F.collect_set("topic").alias("_topics"))
-    joined = agenda.join(sets, "row_id", "left").withColumn(
-        "_topics", F.coalesce("_topics", F.array().cast("array<string>"))
-    )
-    return joined, F.col("_topics")
-
-
 def topic_cooccurrence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows mentioning each pair of different topics together, ``topic_a < topic_b``."""
     t = Tables(spark, base_dir)
-    rows, topics = _with_topic_sets(t, t.agenda.select("row_id", "topics_raw"))
-    return cooccurrence.pair_counts_within_sets(rows.select(topics.alias("s")), "s", "topic_a", "topic_b")
+    return cooccurrence.pair_counts_within_sets(bridges.topic_sets(t.agenda, t.topic_aliases), "topics", "topic_a", "topic_b")
 
 
 TOPIC_COOCCURRENCE_SQL = f"""
@@ -61,9 +42,8 @@ SELECT gap, sector, count(*) AS n_studies FROM g JOIN s USING (row_id) GROUP BY
 def topic_gap_cooccurrence(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
     """Rows linking each topic to each gap code."""
     t = Tables(spark, base_dir)
-    agenda = selection.filter_units(t.agenda.select("row_id", "unit", "topics_raw", "gaps_raw"), units)
-    rows, topics = _with_topic_sets(t, agenda)
-    return cooccurrence.cross_counts(rows, topics, bridges.code_set_column("gaps_raw"), "topic", "gap")
+    studies = bridges.topic_sets(selection.filter_units(t.agenda, units), t.topic_aliases, carry=("gaps_raw",))
+    return cooccurrence.cross_counts(studies, F.col("topics"), bridges.code_set_column("gaps_raw"), "topic", "gap")
 
 
 TOPIC_GAP_COOCCURRENCE_SQL = f"""

@@ -79,6 +79,8 @@ def cluster_series(spark: SparkSession, base_dir: str, units=None, cluster: str
     freq = topic_frequency_table(Tables(spark, base_dir), units).where(F.col("cluster").isNotNull())
     if cluster is not None:
         freq = freq.where(F.col("cluster") == F.lit(cluster))
+    checkpoint_dir(spark)
+    freq = freq.checkpoint()
     cluster_numbers = ranking.positions(freq, "cluster", name="cluster_no")
     numbered = freq.join(cluster_numbers, "cluster")
     numbered = ranking.with_rank(numbered, [F.asc("topic")], partition=["cluster"], name="point_no")
@@ -97,7 +99,7 @@ FROM freq f JOIN valid_taxonomy v ON f.topic = v.topic WHERE v.cluster IS NOT NU
 
 def topic_captions(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
     """Hover caption of each plotted topic point."""
-    series = cluster_series(spark, base_dir, units)
+    series = topic_frequency_table(Tables(spark, base_dir), units).where(F.col("cluster").isNotNull())
     caption = F.concat(F.lit("Subject: "), F.col("topic"), F.lit("<br>Publicaciones: "), F.col("frequency").cast("string"))
     return series.select("topic", caption.alias("caption"))
 
@@ -244,7 +246,8 @@ WHERE rank <= 15
 
 def topic_rank_slice(spark: SparkSession, base_dir: str, start: int = 0, stop: int = 25, units=None) -> DataFrame:
     """Per-unit breakdown of the topics ranked ``start < rank <= stop`` by total mentions."""
-    freq = topic_unit_frequency_table(Tables(spark, base_dir), units)
+    checkpoint_dir(spark)
+    freq = topic_unit_frequency_table(Tables(spark, base_dir), units).checkpoint()
     totals = freq.groupBy("topic").agg(F.sum("frequency").alias("total"))
     ranked = ranking.global_rank(totals, [F.desc("total"), F.asc("topic")])
     chosen = ranked.where((F.col("rank") > start) & (F.col("rank") <= stop))

@@ -43,6 +43,8 @@ PUBLICATIONS_SCHEMA = T.StructType(
 )
 PUBLICATION_COLUMNS = [f.name for f in PUBLICATIONS_SCHEMA.fields]
 
+STUDY_DRAFTS_SCHEMA = T.StructType([f for f in AGENDA_SCHEMA.fields if f.name in ("row_id", "unit", "title", "detail")])
+
 TAXONOMY_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType(), False),
@@ -62,6 +64,7 @@ LEGEND_SCHEMA = T.StructType(
 SCHEMAS = {
     "agenda": AGENDA_SCHEMA,
     "publications": PUBLICATIONS_SCHEMA,
+    "study_drafts": STUDY_DRAFTS_SCHEMA,
     "taxonomy": TAXONOMY_SCHEMA,
     "topic_aliases": ALIASES_SCHEMA,
     "gap_legend": LEGEND_SCHEMA,

@@ -141,14 +141,10 @@ def test_repeated_taxonomy_topics_are_quarantined(spark):
     assert sorted((r.topic, r.reason) for r in quarantined.collect()) == [("A", "repeated topic")] * 2
 
 
-def test_large_alias_tables_are_joined_with_the_same_result(spark, agenda, sf_dir):
+def test_alias_tables_and_dicts_give_the_same_topics(spark, sf_dir):
     from tagscope.sources.tables import Tables
 
-    aliases = Tables(spark, sf_dir).topic_aliases
-    inline = bridges.TopicAliases(aliases)
-    joined = bridges.TopicAliases(aliases, max_inline=0)
-    assert inline.inline and not joined.inline
-    real = Tables(spark, sf_dir).agenda
-    a = bridges.topic_mentions(real, inline).collect()
-    b = bridges.topic_mentions(real, joined).collect()
-    assert sorted(map(tuple, a), key=repr) == sorted(map(tuple, b), key=repr)
+    t = Tables(spark, sf_dir)
+    pairs = {r.from_label: r.to_label for r in t.topic_aliases.collect()}
+    joined, mapped = (bridges.topic_mentions(t.agenda, aliases).collect() for aliases in (t.topic_aliases, pairs))
+    assert sorted(map(tuple, joined), key=repr) == sorted(map(tuple, mapped), key=repr)
