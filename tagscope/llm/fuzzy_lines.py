@@ -1,6 +1,6 @@
 """Lines that repeat with small changes: menus, notices and signatures that differ in a date or a name.
 
-A line is the set of eight-character shingles that begin at its words, without case.  MinHash values of the set
+A line is the set of its eight-character shingles, one from every character on, without case.  MinHash values of the set
 are joined into bands, and lines that agree on a whole band become candidates.  Every pair of lines in such a
 bucket is compared exactly: a large bucket is cut into blocks, and the lines of two blocks meet in one row, so
 pairs are never rows of their own.  Lines that hang together form a component, whose first line in the corpus
@@ -11,17 +11,20 @@ All of it is built from SQL functions.
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.traversal import unit_components
 from .tables import read_table, store
 
-# Eight characters from each word's start on, fewer at the end of the line.  The rest of the word is passed over.
-SHINGLES = r"(?=(\S.{0,7}))\S+"
+SHINGLE_CHARACTERS = 8
 BLANKS = " \t\x0b\f\r"
 SIMILARITY = 0.8
 BANDS, BAND_VALUES = 12, 3
+# Odd factors permute the numbers below 2**32, so each turns a shingle's hash into another one.
+FACTORS = random.Random(3).sample(range(1, 1 << 31, 2), BANDS * BAND_VALUES)
 BLOCK_LINES = 24
 SKETCH_WORDS = 4
 
@@ -33,19 +36,30 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "nth", F.xxhash64(F.lit(1), "line").alias("a"), F.xxhash64(F.lit(2), "line").alias("b"), "line")
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1))
+def _characters(line: Column) -> Column:
+    """The line with four bytes for each character, so that a shingle is found by its place alone."""
+    return F.encode(line, "UTF-32")
+
+
+def _places(characters: Column) -> Column:
+    """Where shingles begin.  A line shorter than a shingle is one itself."""
+    last = F.shiftright(F.octet_length(characters), 2) - SHINGLE_CHARACTERS
+    return F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
+
+
+def _shingle(characters: Column, place: Column) -> Column:
+    return F.hash(F.substring(characters, place * 4 + 1, F.lit(4 * SHINGLE_CHARACTERS)))
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
     """``line_id, a, b, bands`` for every different line.
 
-    Grouping by the hashes twice takes one shuffle: the shingles stay where their line is.
+    Equal lines have equal shingles, so they need not be brought together before the least values are.
     """
-    distinct = lines.groupBy("a", "b").agg(F.first("line").alias("line"))
-    shingles = distinct.select("a", "b", F.explode(_shingles(F.col("line"))).alias("shingle"))
-    hashed = shingles.select("a", "b", F.hash("shingle").alias("shingle"))
-    values = [F.min(F.hash(F.lit(i), "shingle")).alias(f"v{i}") for i in range(BANDS * BAND_VALUES)]
+    characters = lines.select("a", "b", _characters(F.col("line")).alias("characters"))
+    placed = characters.select("a", "b", "characters", F.explode(_places(F.col("characters"))).alias("place"))
+    hashed = placed.select("a", "b", _shingle(F.col("characters"), F.col("place")).cast("long").alias("shingle"))
+    values = [F.min((F.col("shingle") * factor).bitwiseAND(F.lit((1 << 32) - 1))).alias(f"v{i}") for i, factor in enumerate(FACTORS)]
     band = lambda i: F.xxhash64(F.lit(i), *[f"v{i * BAND_VALUES + j}" for j in range(BAND_VALUES)])
     signed = hashed.groupBy("a", "b").agg(*values).select("a", "b", F.array(*map(band, range(BANDS))).alias("bands"))
     return store(signed.withColumn("line_id", F.monotonically_increasing_id()), "line-signatures")
@@ -121,7 +135,8 @@ def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFra
     members = groups.select("group", F.explode("line_ids").alias("line_id"))
     wanted = signatures.select("a", "b", "line_id").join(members.select("line_id").distinct(), "line_id").hint("merge")
     found = lines.select("a", "b", "line").join(wanted, ["a", "b"]).groupBy("line_id").agg(F.first("line").alias("line"))
-    hashes = F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.hash(s)))
+    found = found.select("line_id", _characters(F.col("line")).alias("characters"))
+    hashes = F.array_distinct(F.transform(_places(F.col("characters")), lambda place: _shingle(F.col("characters"), place)))
     sets = store(found.select("line_id", hashes.alias("shingles")), "line-shingles")
     sets = sets.select("line_id", F.size("shingles").alias("n"), *_parities(F.col("shingles")), "shingles")
     together = members.join(sets, "line_id").groupBy("group")

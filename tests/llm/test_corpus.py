@@ -116,6 +116,12 @@ def test_fuzzy_lines(spark, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_fuzzy_lines_differ_late_in_their_words(spark):
+    lines = ["2021-01-05", "2021-01-28", "https://one.example/a", "https://two.example/b", "東京都千代田区丸の内一丁目", "東京都千代田区丸の外二番地"]
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert all(r.removed == [] for r in fuzzy_lines.repeated_lines(rows).collect())
+
+
 def test_fuzzy_lines_against_all_pairs(spark):
     r = random.Random(7)
     word = lambda: "".join(r.choice("abcdeé") for _ in range(r.randint(1, 9)))
@@ -125,7 +131,7 @@ def test_fuzzy_lines_against_all_pairs(spark):
         for _ in range(r.randint(0, 3)):
             words[r.randrange(len(words))] = word()
         lines.append(" ".join(words))
-    sets = [{x[m.start() : m.start() + 8] for m in re.finditer(r"\S+", x)} for x in lines]
+    sets = [{x[k : k + 8] for k in range(max(1, len(x) - 7))} for x in lines]
     first = list(range(len(lines)))
     for i in range(len(lines)):
         for j in range(i):
