@@ -26,8 +26,11 @@ WINDOW = 24
 CANDIDATE = rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"
 
 # Least entropy in bits per character, by what a candidate must look like; the first class that fits counts.
+# Letters of one case with digits may follow a name and end in padding; 99 of 100 random keys reach their threshold.
 ENTROPY_CLASSES = (
     (r"^[0-9A-F]*$|^[0-9a-f]*$", r"[0-9].*[A-Fa-f]|[A-Fa-f].*[0-9]", 3.0),  # hexadecimal
+    (r"^([A-Za-z0-9_-]+=)?[0-9a-z]{24,}=*$", r"(^|=)(?=[a-z]*[0-9])[0-9]*[a-z][0-9a-z]*=*$", 3.6),  # base 36
+    (r"^([A-Za-z0-9_-]+=)?[0-9A-Z]{24,}=*$", r"(^|=)(?=[A-Z]*[0-9])[0-9]*[A-Z][0-9A-Z]*=*$", 3.55),  # base 32
     (r"^[A-Za-z0-9]*$", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 3.9),  # letters and digits
     (r"^[A-Za-z0-9+/_=-]*$", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 4.0),  # base 64
 )

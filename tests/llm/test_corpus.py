@@ -198,6 +198,15 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_secrets_with_letters_of_one_case(spark):
+    # Made-up keys, one of each class, alone and after a name; the last two texts hold none.
+    lower, upper = "q7x2m9kd4vz8w1tr5hb3nj6yp0cguslf", "MZXW6YTBOI5GK3DPQ2HJ7RVNUA4SCLEF"
+    texts = [lower, f"see {upper}==", f"id={lower}", "gggggggggggggggggggggggggzzzz1", "NUMBER1NUMBER1NUMBER1NUMBER1"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.spans] for r in secret_scan.find_secrets(rows).collect()}
+    assert found == {0: [(0, 3, 32)], 1: [(4, 3, 38)], 2: [(0, 3, 35)], 3: [], 4: []}
+
+
 def test_shards(docs, empty):
     rows = sharding.shard_by_metadata(docs.where("doc_id <> 7"), 3).collect()
     sizes = collections.Counter()
