@@ -1,11 +1,11 @@
-"""Documents that share most of their word sequences, found with an LSH forest of MinHash signatures.
+"""Documents that share most of their word sequences, found with bands of MinHash signatures.
 
 A document is the set of its runs of five successive words.  Documents with the same set are one text from here
-on.  For each of 32 trees, a text has a label of up to eight MinHash values; texts that agree on a long enough
-prefix of a label in any tree become candidates.  Prefixes start at full length and are shortened until two texts
-at the wanted similarity share one with the target recall.
+on.  Each text has 32 bands of MinHash values, and texts that agree on a whole band become candidates.  All bands
+have the same length: the longest, up to eight values, at which two texts of the wanted similarity share one with
+the target recall.
 
-Texts linked through shared prefixes are brought together, cut into blocks, and every pair of them is compared
+Texts linked through shared bands are brought together, cut into blocks, and every pair of them is compared
 exactly.  So there are no false links, pairs are never written out, and no task holds a large group.
 """
 
