@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import positions
 from .tables import bucket_count, read_table, running_start, store
 
 SHARDS = 24
 BINS = 2048
-COORDINATE_BITS, TIE_BITS = 22, 30
+COORDINATE_BITS, TIE_BITS = 32, 30
 
 
 @dataclass
@@ -42,10 +43,11 @@ class Node:
         return F.when(F.col(self.dimension) < self.cut, self.below.column()).otherwise(self.above.column())
 
 
-def _text_place(text: Column) -> Column:
-    """A number that orders texts by their first seven bytes."""
-    start = F.substring(text.cast("binary"), F.lit(1), F.lit(7))
-    return F.conv(F.rpad(F.hex(start), 14, "0"), 16, 10).cast("double")
+def _with_place(rows: DataFrame, docs: DataFrame, column: str) -> DataFrame:
+    """Replaces ``column`` by ``by_<column>``: its value's rank among all different values in ``docs``."""
+    ranks = positions(docs.where(F.col(column).isNotNull()), column, "rank")
+    ranks = ranks.select(F.col(column).alias("value"), F.col("rank").cast("double").alias(f"by_{column}"))
+    return rows.join(ranks, F.col(column) == F.col("value"), "left").drop(column, "value")
 
 
 def _keys(rows: DataFrame, dimensions: list[str]) -> DataFrame:
@@ -126,19 +128,17 @@ def shard_by_metadata(docs: DataFrame, shards: int = SHARDS) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     size = F.octet_length(text) + F.lit(8)
-    rows = store(
-        docs.select(
-            F.monotonically_increasing_id().alias("row"),
-            "doc_id",
-            size.cast("long").alias("size"),
-            F.crc32(text.cast("binary")).alias("text_crc32"),
-            _text_place(F.col("source")).alias("by_source"),
-            _text_place(F.col("lang")).alias("by_lang"),
-            F.log2(size).alias("by_size"),
-            F.col("doc_id").cast("double").alias("by_id"),
-        ),
-        "sizes",
+    rows = docs.select(
+        F.monotonically_increasing_id().alias("row"),
+        "doc_id",
+        size.cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        "source",
+        "lang",
+        F.log2(size).alias("by_size"),
+        F.col("doc_id").cast("double").alias("by_id"),
     )
+    rows = store(_with_place(_with_place(rows, docs, "source"), docs, "lang"), "sizes")
     dimensions = ["by_source", "by_lang", "by_size", "by_id"]
     keyed = _keys(rows, dimensions)
     placed = keyed.withColumn("shard", grow_tree(keyed, dimensions, shards).column().cast("int"))

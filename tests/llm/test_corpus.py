@@ -220,6 +220,12 @@ def test_shards(docs, empty):
     assert sharding.shard_by_metadata(empty, 3).count() == 0
 
 
+def test_shards_keep_sources_with_the_same_start_apart(spark):
+    rows = [(i, "some text", "en", f"web_crawl_{'ab'[i % 2]}") for i in range(40)]
+    shards = sharding.shard_by_metadata(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"), 2)
+    assert len({(r.shard, r.doc_id % 2) for r in shards.collect()}) == 2
+
+
 def test_vector_search(spark):
     r = np.random.default_rng(2)
     vectors = [[float(x) for x in r.normal(size=6)] for _ in range(900)] + [[0.5] * 6] * 400 + [None, [1.0, None], [float("nan")], []]
