@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import BLANKS, keep_by_id, read_table, store
+from .tables import BLANKS, keep_rows, number_rows, read_table, store
 
 BLOCK_BYTES = 4096
 
@@ -110,5 +110,9 @@ def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each text; rows without a ``doc_id`` stay."""
-    return keep_by_id(docs, exact_copies(docs.where("doc_id is not null")).where("kept"))
+    """``docs`` with one row of each text, the longest before blanks are taken out; null texts count as empty.
+
+    Rows are told apart by number, so null and repeated ids do no harm.
+    """
+    numbered = number_rows(docs)
+    return keep_rows(numbered, exact_copies(numbered.select(F.col("row").alias("doc_id"), "doc.text")).where("kept"))

@@ -10,7 +10,7 @@ a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -27,6 +27,8 @@ UNKNOWN = "und"
 ROWS_PER_LANGUAGE = 1000
 FEATURES = 2048
 SLICE_BYTES = 1 << 18
+# Below this score a prediction is hardly better than a guess between two languages.
+LEAST_SCORE = 0.5
 
 # Families by ISO 639-1 code.  A language that is not listed is a family of its own.
 FAMILIES = {
@@ -143,7 +145,17 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
-def in_known_language(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in a language that can be told; texts that are null or have no letter go."""
-    model = fit(docs.where("doc_id is not null"))
-    return docs.where(predicted(model, F.col("text"))["lang"] != UNKNOWN)
+def in_wanted_language(docs: DataFrame, languages: Sequence[str] | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """The rows of ``docs`` whose predicted language is one of ``languages`` (None: any) with at least ``least_score``.
+
+    The model learns from the rows that have a language.  If none has, predictions are impossible and every text with a
+    letter stays.  Texts that are null or have no letter always go.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", "lang")
+    model = fit(numbered)
+    readable = docs.where(F.rlike("text", F.lit(r"\p{L}")))
+    if not model.families:
+        return readable
+    found = predicted(model, F.col("text"))
+    wanted = found["score"] >= least_score
+    return readable.where(wanted if languages is None else wanted & found["lang"].isin(list(languages)))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ..operators.traversal import unit_components
 from .shingles import BASE, mix, run_hashes, text_slices, word_hashes
-from .tables import in_small_batches, keep_by_id, read_table, store
+from .tables import in_small_batches, keep_rows, number_rows, read_table, store
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -191,5 +191,6 @@ def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each class of near copies; rows without a ``doc_id`` stay."""
-    return keep_by_id(docs, near_copies(docs).where("doc_id = class_id"))
+    """``docs`` with one row of each class of near copies, whatever their ids."""
+    numbered = number_rows(docs)
+    return keep_rows(numbered, near_copies(numbered.select(F.col("row").alias("doc_id"), "doc.text")).where("doc_id = class_id"))

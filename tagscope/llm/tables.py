@@ -71,14 +71,14 @@ def running_start(
     return joined.select(*df.columns, (F.col("_offset") + F.col("_before")).cast("long").alias(name))
 
 
-def keep_by_id(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is among ``kept``'s, one row for each id.
+def number_rows(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every row of ``docs`` with a number of its own, stored so that the numbers stay.
 
-    Rows without a ``doc_id`` stay: no decision can name them.  Any other columns pass through unchanged.
+    Decisions about documents name these numbers, so null or repeated ids can't confuse them.
     """
-    rows = docs.select(F.col("doc_id").alias("id"), F.struct("*").alias("row"))
-    ids = kept.select(F.col("doc_id").alias("kept_id")).where("kept_id is not null").distinct()
-    joined = rows.join(ids, F.col("id") == F.col("kept_id"), "left")
-    nth = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    one_each = joined.where("id is not null and kept_id is not null").withColumn("nth", nth).where("nth = 1")
-    return one_each.select("row.*").unionByName(docs.where("doc_id is null"))
+    return store(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered")
+
+
+def keep_rows(numbered: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` whose row number is a ``doc_id`` of ``kept``, with all their columns."""
+    return numbered.join(kept.select("doc_id"), F.col("row") == F.col("doc_id"), "left_semi").select("doc.*")

@@ -9,6 +9,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagscope.llm import (
@@ -64,7 +65,18 @@ def test_exact_copies(docs, empty):
         assert {r[0]: tuple(r[1:]) for r in exact_copies.exact_copies(docs, size).collect()} == expected
     assert exact_copies.exact_copies(empty).count() == 0
     kept = exact_copies.without_copies(docs.unionByName(docs))
-    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == sorted(i for i, e in expected.items() if e[2])
+    assert kept.columns == docs.columns
+    assert sorted(expected[r.doc_id][3] for r in kept.collect()) == sorted({e[3] for e in expected.values()})
+
+
+def test_stages_tell_rows_apart_without_ids(spark):
+    texts = ["one text here", "another text there", "one text  here", None, "", "yet another one of them"]
+    for ids in ([None] * 6, [7] * 6):
+        docs = spark.createDataFrame([(i, t, "s", k) for k, (i, t) in enumerate(zip(ids, texts))], "doc_id long, text string, source string, row int")
+        assert {r.row for r in exact_copies.without_copies(docs).collect()} - {3, 4} == {1, 2, 5}
+        assert len(near_copies.without_near_copies(docs).collect()) == 4
+        mixed = mixing.mixed_documents(docs)
+        assert mixed.columns == docs.columns and {r.row for r in mixed.collect()} == {0, 1, 2, 5}
 
 
 def test_repeated_passages(docs, empty):
@@ -184,9 +196,25 @@ def test_language_held_out(spark, sf_dir):
 
 def test_language_odd_texts(docs, empty):
     assert language.fit(empty).predict("some text") == ("und", 0.0)
-    kept = language.in_known_language(docs)
+    kept = language.in_wanted_language(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {3, 4, 5, 12}
+    assert language.in_wanted_language(docs, ["fr"]).count() == 0
+
+
+def test_language_stage_without_labels(docs):
+    kept = language.in_wanted_language(docs.withColumn("lang", F.lit(None).cast("string")))
+    assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {3, 4, 5, 12}
+
+
+def test_language_stage_drops_other_languages(spark):
+    # Made-up sentences in two languages, and a row of signs and letters that is neither.
+    english = ["the cat and the dog went with the man to the house", "there was nothing that they would not have thought of"]
+    german = ["der hund und die katze sind mit dem mann nach hause gegangen", "es gibt nichts was sie nicht auch gedacht haben"]
+    rows = [(None, f"{t} {n}", lang, "s") for n in range(9) for lang, texts in (("en", english), ("de", german)) for t in texts]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = language.in_wanted_language(docs, ["de"]).collect()
+    assert len(kept) == 18 and {r.lang for r in kept} == {"de"}
 
 
 def test_secrets(spark, empty):
