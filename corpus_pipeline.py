@@ -13,9 +13,9 @@ from tagscope.llm import exact_copies, language, mixing, near_copies, packing
 from tagscope.llm.tables import read_table, store
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops texts without a language: null, empty or without any letter."""
-    return language.in_known_language(docs)
+def keep_certain_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops texts whose language can't be told: without letters, or too odd for the languages of the corpus."""
+    return language.in_wanted_language(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +39,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_certain_languages),
     ("exact copies", drop_exact_copies),
     ("near copies", drop_near_copies),
     ("source mix", mix_to_weights),
