@@ -11,10 +11,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from .plans import agenda, catalogue, codes, cooccurrence, dashboard, drilldown, graph, planning, predict, quality, questions, similar, sketches, topics
+from .plans import agenda, catalogue, choices, codes, cooccurrence, dashboard, drilldown, graph, history, planning, predict, quality, questions, similar, sketches, topics
 from .session import RECOMMENDED_CONF
 
-JOB_MODULES = (agenda, topics, codes, cooccurrence, graph, catalogue, quality, questions, sketches, predict, similar, dashboard, drilldown, planning)
+JOB_MODULES = (agenda, topics, codes, cooccurrence, graph, catalogue, quality, questions, sketches, predict, similar, dashboard, drilldown, planning, history, choices)
 
 
 def available_jobs() -> dict:

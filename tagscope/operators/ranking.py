@@ -69,8 +69,25 @@ def positions(values: DataFrame, col: str, name: str = "position") -> DataFrame:
     return with_rank(distinct, [F.asc_nulls_last(col)], name=name)
 
 
+PLACES = 1 << 32
+
+
+def packed_place(row: str = "row_id", pos: str = "pos") -> Column:
+    """One whole number that orders mentions like ``(row, pos)``.
+
+    Unlike a struct's, its minimum is a hash aggregate: no mention has to be sorted.
+    """
+    return F.col(row).cast("decimal(20,0)") * F.lit(PLACES).cast("decimal(11,0)") + F.col(pos).cast("decimal(11,0)")
+
+
+def first_places(bridge: DataFrame, key: str) -> DataFrame:
+    """``key, first_row_id, first_pos``: where each key appears first."""
+    firsts = bridge.groupBy(key).agg(F.min(packed_place()).alias("_first"))
+    pos = F.pmod(F.col("_first"), F.lit(PLACES).cast("decimal(11,0)"))
+    row = F.call_function("div", F.col("_first") - pos, F.lit(PLACES).cast("decimal(11,0)"))
+    return firsts.select(key, row.cast("long").alias("first_row_id"), pos.cast("int").alias("first_pos"))
+
+
 def first_seen(bridge: DataFrame, key: str) -> DataFrame:
     """Distinct keys in order of first appearance, the least ``(row_id, pos)``."""
-    firsts = bridge.groupBy(key).agg(F.min(F.struct("row_id", "pos")).alias("_first"))
-    flat = firsts.select(key, F.col("_first.row_id").alias("first_row_id"), F.col("_first.pos").alias("first_pos"))
-    return with_rank(flat, [F.asc("first_row_id"), F.asc("first_pos")], name="seen_order")
+    return with_rank(first_places(bridge, key), [F.asc("first_row_id"), F.asc("first_pos")], name="seen_order")

@@ -127,7 +127,8 @@ def items_by_sector(spark: SparkSession, base_dir: str, units=None, sector: int
     if sector is not None:
         wanted = F.lit(sector)
     else:
-        wanted = _first_seen(t, "sector", units).where(F.col("seen_order") == 1).select("sector").scalar()
+        seen = ranking.first_places(_code_mentions(t, "sector", units, carry=()), "sector")
+        wanted = seen.orderBy("first_row_id", "first_pos").limit(1).select("sector").scalar()
     return _items_by_code(t, "sector", wanted, units)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bridges
+from ..operators import bridges, ranking
 from ..sources.tables import Tables
 from .sql_common import GAP_MENTIONS_CTE, SECTOR_MENTIONS_CTE, TOPIC_MENTIONS_CTE
 
@@ -16,7 +16,7 @@ def _count(mentions: DataFrame, kind: str, choice, default_order: list) -> DataF
     if choice is not None:
         found = known.where(F.col(kind) == F.lit(choice)).agg(F.count(F.lit(1)).alias("n_rows"))
         return found.select(F.lit(kind).alias("drilldown"), F.lit(str(choice)).alias("choice"), "n_rows")
-    counts = known.groupBy(kind).agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("row_id", "pos")).alias("seen"))
+    counts = known.groupBy(kind).agg(F.count(F.lit(1)).alias("n"), F.min(ranking.packed_place()).alias("seen"))
     first = counts.orderBy(*default_order).limit(1)
     return first.agg(F.first(F.col(kind).cast("string")).alias("choice"), F.coalesce(F.first("n"), F.lit(0)).alias("n_rows")).select(
         F.lit(kind).alias("drilldown"), "choice", "n_rows"

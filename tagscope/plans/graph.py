@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import bridges, graph, ranking, taxonomy, traversal
+from ..operators import bridges, communities, graph, ranking, taxonomy, traversal
 from ..session import checkpoint_dir
 from ..sources.versioned import VersionedExport
 from ..sources.tables import Tables
@@ -221,3 +221,13 @@ bfs(unit, hops) AS (
 )
 SELECT unit, CAST(min(hops) AS INTEGER) AS hops FROM bfs GROUP BY unit
 """
+
+
+def collaboration_communities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units with the topics they concentrate on, as candidates for joint programmes: ``kind, name, community``."""
+    return communities.communities(stored_edges(Tables(spark, base_dir)))
+
+
+def graph_centrality(spark: SparkSession, base_dir: str, units=None) -> DataFrame:
+    """How central each topic and unit is, links to central neighbours counting for more: ``kind, name, score``."""
+    return communities.centrality(stored_edges(Tables(spark, base_dir), units))

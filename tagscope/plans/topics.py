@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import collapse_whitespace, fold_accents
 from ..operators import bridges, frequency, ranking, selection, taxonomy
+from ..operators.spelling import similar_labels
 from ..session import checkpoint_dir, new_run_dir
 from ..sources.sinks import write_and_reload, write_table
 from ..sources.tables import Tables
@@ -365,6 +366,39 @@ WHERE topic IS NOT NULL AND topic NOT IN (SELECT topic FROM valid_taxonomy) GROU
 """
 
 
+def propose_topic_aliases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each misspelt topic the taxonomy topic it most likely means: ``from_label, to_label, distance, frequency``.
+
+    Labels are compared without case, accents and extra blanks, and at most one character in five may differ.  The
+    nearest topic wins, then the least label.  Topics that the taxonomy lists more than once are not misspelt.
+    """
+    checkpoint_dir(spark)
+    listed = Tables(spark, base_dir).taxonomy
+    unknown = unclassified_topics(spark, base_dir).join(listed, "topic", "left_anti").checkpoint()
+    folded = lambda df: df.select(F.col("topic").alias("label"), collapse_whitespace(fold_accents("topic")).alias("folded"))
+    pairs = similar_labels(folded(unknown), folded(taxonomy.valid_taxonomy(listed)))
+    best = pairs.groupBy(F.col("label").alias("topic")).agg(F.min(F.struct("distance", "known")).alias("best"))
+    return best.join(unknown, "topic").select(F.col("topic").alias("from_label"), F.col("best.known").alias("to_label"), "best.distance", "frequency")
+
+
+PROPOSE_TOPIC_ALIASES_SQL = f"""
+WITH {TOPIC_MENTIONS_CTE},
+folded AS (
+  SELECT topic, trim(regexp_replace(strip_accents(lower(topic)), '{WS_CLASS}+', ' ', 'g'), ' ') AS folded, frequency, known
+  FROM (SELECT topic, count(*) AS frequency, false AS known FROM topic_mentions
+        WHERE topic IS NOT NULL AND topic NOT IN (SELECT topic FROM taxonomy) GROUP BY topic
+        UNION ALL SELECT topic, 0, true FROM valid_taxonomy)
+),
+pairs AS (
+  SELECT a.topic AS from_label, b.topic AS to_label, levenshtein(a.folded, b.folded) AS distance, a.frequency
+  FROM folded a JOIN folded b ON NOT a.known AND b.known AND a.folded <> ''
+  WHERE 5 * levenshtein(a.folded, b.folded) <= greatest(length(a.folded), length(b.folded))
+)
+SELECT from_label, to_label, CAST(distance AS INTEGER) AS distance, frequency FROM (
+  SELECT *, row_number() OVER (PARTITION BY from_label ORDER BY distance, to_label) AS nth FROM pairs) WHERE nth = 1
+"""
+
+
 def unused_taxonomy_topics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validated taxonomy topics that no study mentions."""
     t = Tables(spark, base_dir)

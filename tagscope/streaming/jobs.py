@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from ..functions.dates import utc_day
 from ..operators.bridges import TopicAliases, topic_mentions
 from ..sources.batch_log import BatchLog
 from ..sources.tables import AGENDA_SCHEMA
-from ..sources.workbooks import decode_workbooks, split_decoded, type_cells
+from ..sources.workbooks import date_columns, decode_workbooks, split_decoded, type_cells
 
 BINARY_FILE_SCHEMA = T.StructType(
     [
@@ -25,6 +26,7 @@ BINARY_FILE_SCHEMA = T.StructType(
         T.StructField("content", T.BinaryType()),
     ]
 )
+INGESTED_SCHEMA = T.StructType([*AGENDA_SCHEMA.fields, T.StructField("_path", T.StringType())])
 TOPIC_COUNT_SCHEMA = T.StructType(
     [T.StructField("topic", T.StringType()), T.StructField("frequency", T.LongType())]
 )
@@ -50,7 +52,9 @@ def start_workbook_ingest(
 ) -> StreamingQuery:
     """Ingest workbooks as they land in ``watch_dir``: each file is read once (the source remembers
     the files it has seen in the checkpoint), rows are appended to ``<table_dir>/agenda`` and
-    unreadable workbooks to ``<table_dir>/quarantine``."""
+    unreadable workbooks to ``<table_dir>/quarantine``.
+
+    With a new checkpoint folder the source starts over; files that an earlier stream has ingested are then left out."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -58,21 +62,29 @@ def start_workbook_ingest(
         .option("maxFilesPerTrigger", max_files_per_batch)
         .load(watch_dir)
     )
-    typed = type_cells(decode_workbooks(files, sheet, AGENDA_SCHEMA.fieldNames()), AGENDA_SCHEMA)
-    rows_log, bad_log = BatchLog(spark, f"{table_dir}/agenda"), BatchLog(spark, f"{table_dir}/quarantine")
+    typed = type_cells(decode_workbooks(files, sheet, AGENDA_SCHEMA.fieldNames(), date_columns(AGENDA_SCHEMA)), AGENDA_SCHEMA)
+    rows_log, bad_log = (BatchLog(spark, f"{table_dir}/{name}", checkpoint) for name in ("agenda", "quarantine"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        rows, quarantined = split_decoded(batch, AGENDA_SCHEMA)
-        rows_log.append(batch_id, rows)
-        bad_log.append(batch_id, quarantined)
+        rows, quarantined = split_decoded(batch, INGESTED_SCHEMA)
+        rows_log.append(batch_id, _not_ingested(rows, rows_log, "_path"))
+        bad_log.append(batch_id, _not_ingested(quarantined, bad_log, "path"))
         batch.unpersist()
 
     return _start(typed, sink, checkpoint, available_now, "append")
 
 
+def _not_ingested(rows: DataFrame, log: BatchLog, path: str) -> DataFrame:
+    """``rows`` without those of files that another stream has brought into the log."""
+    if not log.has_other_streams():
+        return rows
+    ingested = log.read(rows.schema).where(F.col("stream") != log.stream)
+    return rows.join(ingested.select(path).distinct(), path, "left_anti").select(*rows.columns)
+
+
 def read_ingested_agenda(spark: SparkSession, table_dir: str) -> DataFrame:
-    return BatchLog(spark, f"{table_dir}/agenda").read(AGENDA_SCHEMA).drop("batch_id")
+    return BatchLog(spark, f"{table_dir}/agenda").read(AGENDA_SCHEMA).select(*AGENDA_SCHEMA.fieldNames())
 
 
 def agenda_stream(spark: SparkSession, source_dir: str, max_files_per_batch: int = 8) -> DataFrame:
@@ -93,19 +105,14 @@ def start_topic_frequency(
     appends the counts it changed (update mode)."""
     mentions = topic_mentions(agenda_stream(spark, source_dir), TopicAliases(aliases), carry=())
     counts = mentions.where(F.col("topic").isNotNull()).groupBy("topic").agg(F.count(F.lit(1)).alias("frequency"))
-    log = BatchLog(spark, result_dir)
-    return _start(counts, lambda df, batch_id: log.append(batch_id, df), checkpoint, available_now, "update")
+    log = BatchLog(spark, result_dir, checkpoint)
+    return _start(counts, lambda df, batch_id: log.append_alone(batch_id, df), checkpoint, available_now, "update")
 
 
 def read_topic_frequency(spark: SparkSession, result_dir: str) -> DataFrame:
     return _latest_counts(BatchLog(spark, result_dir), TOPIC_COUNT_SCHEMA, ["topic"], "frequency")
 
 
-def utc_day(ts: str) -> F.Column:
-    """Calendar day of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
-
-
 def start_daily_loads_by_unit(
     spark: SparkSession, source_dir: str, result_dir: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -113,8 +120,8 @@ def start_daily_loads_by_unit(
     updates its own day; the state holds one count per (unit, day), bounded by units x calendar days."""
     rows = agenda_stream(spark, source_dir).where(F.col("unit").isNotNull())
     counts = rows.groupBy("unit", utc_day("loaded_at").alias("load_day")).agg(F.count(F.lit(1)).alias("n_rows"))
-    log = BatchLog(spark, result_dir)
-    return _start(counts, lambda df, batch_id: log.append(batch_id, df), checkpoint, available_now, "update")
+    log = BatchLog(spark, result_dir, checkpoint)
+    return _start(counts, lambda df, batch_id: log.append_alone(batch_id, df), checkpoint, available_now, "update")
 
 
 def read_daily_loads_by_unit(spark: SparkSession, result_dir: str) -> DataFrame:

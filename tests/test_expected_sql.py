@@ -8,7 +8,7 @@ import pytest
 
 from .helpers import duckdb_rows, rows_of
 
-MODULES = ["agenda", "topics", "codes", "cooccurrence", "graph", "catalogue", "quality", "questions", "drilldown", "planning"]
+MODULES = ["agenda", "topics", "codes", "cooccurrence", "graph", "catalogue", "quality", "questions", "drilldown", "planning", "history", "choices"]
 
 
 def _cases():
