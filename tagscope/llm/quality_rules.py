@@ -11,12 +11,10 @@ from SQL functions; only hashes and lengths of lines are shuffled, never text.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import BLANKS, number_rows, read_table, store
+from .tables import BLANKS, number_rows, once, read_table, store
 
 WINDOW_WORDS = 8
 LEAST_WORDS = 20
@@ -28,11 +26,6 @@ BLANK_CHARACTERS = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with ``value`` computed a single time for each row, however often ``use`` names it."""
-    return F.get(F.transform(F.array(value), use), F.lit(0))
-
-
 def _repeated_words(words: Column, window: int) -> Column:
     """How many words lie in runs of ``window`` words that occur twice or more in the text.
 
@@ -40,17 +33,17 @@ def _repeated_words(words: Column, window: int) -> Column:
     """
     hashes = F.transform(words, lambda w: F.xxhash64(w))
     starts = F.sequence(F.lit(0), F.size(words) - window)
-    runs = _once(hashes, lambda h: F.transform(starts, lambda i: F.xxhash64(F.slice(h, i + 1, F.lit(window)))))
+    runs = once(hashes, lambda h: F.transform(starts, lambda i: F.xxhash64(F.slice(h, i + 1, F.lit(window)))))
 
     def covered(runs: Column) -> Column:
         placed = F.array_sort(F.transform(runs, lambda run, i: F.struct(run.alias("run"), i.alias("at"))))
         same = lambda s, run, i: F.coalesce(F.get(s, i)["run"] == run["run"], F.lit(False))
-        again = _once(placed, lambda s: F.filter(s, lambda run, i: same(s, run, i - 1) | same(s, run, i + 1)))
+        again = once(placed, lambda s: F.filter(s, lambda run, i: same(s, run, i - 1) | same(s, run, i + 1)))
         begin = F.struct(F.lit(0).alias("words"), F.lit(-window).alias("last"))
         add = lambda total, at: F.struct((total["words"] + F.least(F.lit(window), at - total["last"])).alias("words"), at.alias("last"))
         return F.aggregate(F.array_sort(F.transform(again, lambda run: run["at"])), begin, add)["words"]
 
-    found = _once(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
+    found = once(runs, lambda r: F.when(F.size(F.array_distinct(r)) < F.size(r), covered(r)).otherwise(0))
     return F.when(F.size(words) >= window, found).otherwise(0)
 
 
@@ -84,9 +77,9 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         "doc_id",
         F.xxhash64(F.col("source").isNull(), "source").alias("host"),
         F.xxhash64(text).alias("text_hash"),
-        _once(F.array_remove(F.split(text, BLANKS), ""), measures).alias("of_words"),
+        once(F.array_remove(F.split(text, BLANKS), ""), measures).alias("of_words"),
         F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-        _once(_lines(text), described).alias("of_lines"),
+        once(_lines(text), described).alias("of_lines"),
     )
     return store(rows, "measures").select("row", "doc_id", "host", "text_hash", "of_words.*", "n_symbols", "of_lines.*")
 

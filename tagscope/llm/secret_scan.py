@@ -17,7 +17,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .tables import read_table, store
+from .tables import once, read_table, store
 
 ASSIGN = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{16,}"
@@ -35,6 +35,9 @@ ENTROPY_CLASSES = (
     (r"^[A-Za-z0-9+/_=-]*$", r"^(?=.*[0-9])(?=.*[A-Z])(?=.*[a-z])", 4.0),  # base 64
 )
 
+# Names in front of a key or in the path to it that say nothing about the key itself; they are taken off before it is judged.
+NAMES = r"(?i)(?<![A-Za-z0-9+])[a-z]*(?:example|sample|placeholder|changeme)[a-z]*(?:[/_=-]+|$)"
+
 # Harmless strings that look random: UUIDs, integrity hashes, alphabets, placeholders, and paths of words.
 ALLOWED = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
@@ -46,7 +49,10 @@ ALLOWED = (
 
 def _peak_entropy(candidate: Column, window: int) -> Column:
     """The highest Shannon entropy of any ``window`` successive characters."""
-    chars = F.split(candidate, "")
+    return once(F.split(candidate, ""), lambda chars: _peak_entropy_of(chars, window))
+
+
+def _peak_entropy_of(chars: Column, window: int) -> Column:
     part = lambda first: F.slice(chars, first, F.lit(window))
     count = lambda first, c: F.size(F.filter(part(first), lambda x: x == c)).cast("double")
     # A window's entropy is log2(window) - sum / window, with the sum over its characters c of n_c * log2(n_c).
@@ -60,16 +66,21 @@ def _peak_entropy(candidate: Column, window: int) -> Column:
         moved = F.when(leaving == entering, state["sum"]).otherwise(total)
         return F.struct(moved.alias("sum"), F.least(state["least"], moved).alias("least"))
 
-    steps = F.sequence(F.lit(0), F.char_length(candidate) - window)
+    steps = F.sequence(F.lit(0), F.size(chars) - window)
     start = F.struct(first_sum.alias("sum"), first_sum.alias("least"))
     least = F.aggregate(steps, start, lambda s, i: F.when(i == 0, s).otherwise(slide(s, i)))["least"]
     return F.log2(F.lit(float(window))) - least / window
 
 
 def _looks_random(candidate: Column) -> Column:
+    """Whether the candidate holds a random string, whatever names stand around it."""
+    return once(F.regexp_replace(candidate, NAMES, ""), _is_random)
+
+
+def _is_random(candidate: Column) -> Column:
     threshold = F.coalesce(*[F.when(F.rlike(candidate, F.lit(all_)), F.when(F.rlike(candidate, F.lit(some)), least)) for all_, some, least in ENTROPY_CLASSES])
     return F.coalesce(
-        F.when(threshold.isNotNull() & ~F.rlike(candidate, F.lit(ALLOWED)), _peak_entropy(candidate, WINDOW) >= threshold), F.lit(False)
+        F.when((F.char_length(candidate) >= WINDOW) & threshold.isNotNull() & ~F.rlike(candidate, F.lit(ALLOWED)), _peak_entropy(candidate, WINDOW) >= threshold), F.lit(False)
     )
 
 
