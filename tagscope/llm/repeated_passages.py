@@ -21,11 +21,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.ranking import global_rank
 from .shingles import BASE, run_hashes, text_slices, word_hashes
-from .tables import in_small_batches, read_table, store
+from .tables import in_small_batches, number_rows, read_table, store
 
 WINDOW_WORDS = 13
 ROWS, CELL_BITS, CHUNK_BITS = 2, 28, 21
+GROUP_BYTES = 16 << 20
 SECOND_BASE = 0xC2B2AE3D27D4EB4F
 
 
@@ -123,7 +125,8 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     Each such document has one row; ``starts`` is an array of little-endian 32-bit numbers.
     """
     docs = in_small_batches(docs)
-    groups = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Groups grow in number with the corpus, not in size.
+    groups = 8 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // GROUP_BYTES
     sketch = docs.sparkSession.sparkContext.broadcast(repeated_cells(docs, length))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,8 +181,8 @@ def repeated_windows(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     fragments = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
         send, "part int, ids binary, texts binary, positions binary, first binary, second binary"
     )
-    settled = fragments.groupBy("part").applyInPandas(settle, "part long, ids binary, starts array<binary>")
-    found = store(settled.groupBy("part").applyInPandas(gather, "doc_id long, starts binary"), "repeated-windows")
+    settled = fragments.repartition(groups, "part").groupBy("part").applyInPandas(settle, "part long, ids binary, starts array<binary>")
+    found = store(settled.repartition(groups, "part").groupBy("part").applyInPandas(gather, "doc_id long, starts binary"), "repeated-windows")
     sketch.destroy()
     return found
 
@@ -188,9 +191,22 @@ def without_repeats(docs: DataFrame, length: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` for every row of ``docs``; ``kept`` joins the words left by blanks.
 
     Windows are judged on the input, not on what is left.  A null text has no words.  Rows without a ``doc_id``
-    are compared with nothing and keep all words.  Rows that repeat a ``doc_id`` must repeat its text too.
+    are compared with nothing and keep all words.  Of rows that repeat a ``doc_id``, those read first count as smaller.
     """
-    rows = docs.select("doc_id", "text").join(repeated_windows(docs, length).hint("merge"), "doc_id", "left")
+    docs = docs.select("doc_id", "text")
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_repeats(docs, length)
+    numbered = number_rows(docs)
+    ids = numbered.select("row", F.col("doc.doc_id").alias("own_id"))
+    places = store(global_rank(ids.where("own_id is not null"), [F.asc("own_id"), F.asc("row")], "place"), "places")
+    placed = numbered.join(places, "row", "left").select(F.col("place").cast("long").alias("doc_id"), "doc.text")
+    found = _without_repeats(placed, length).withColumnRenamed("doc_id", "place")
+    return found.join(places, "place", "left").select(F.col("own_id").alias("doc_id"), "n_words", "n_removed", "kept")
+
+
+def _without_repeats(docs: DataFrame, length: int) -> DataFrame:
+    """:func:`without_repeats` for documents that share no ``doc_id``."""
+    rows = docs.join(repeated_windows(docs, length).hint("merge"), "doc_id", "left")
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -95,6 +95,14 @@ def test_repeated_passages(docs, empty):
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+def test_repeated_passages_of_rows_with_one_id(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [(5, " ".join(words[:30])), (5, " ".join(words[10:])), (None, " ".join(words)), (7, " ".join(words[:13])), (2, "short")]
+    rows = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    found = [(r.doc_id, r.n_words, r.n_removed) for r in repeated_passages.without_repeats(rows).collect()]
+    assert sorted(found, key=repr) == sorted([(5, 30, 0), (5, 30, 20), (None, 40, 0), (7, 13, 13), (2, 1, 0)], key=repr)
+
+
 def test_near_copies(docs, empty):
     sets = {}
     for i, t in texts_of(docs).items():
@@ -226,6 +234,16 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty).count() == 0
 
 
+def test_secrets_beside_harmless_words(spark):
+    # Made-up keys behind names and in paths; the last texts are placeholders, a number of a known form and a path.
+    key = "Zx81Qm4Lr7Tb2Vn9Kc5Wd3Hs6Yp0"
+    secret = [f"sample_key={key}", f"https://host/example/{key}", f"{key}/example", f"Example={key}"]
+    harmless = ["EXAMPLE" + key, "sample-550e8400-e29b-41d4-a716-446655440000", "example/of/a/path/that/goes/on/Placeholder"]
+    rows = spark.createDataFrame(list(enumerate(secret + harmless)), "doc_id long, text string")
+    found = {r.doc_id: bool(r.spans) for r in secret_scan.find_secrets(rows).collect()}
+    assert found == {i: i < len(secret) for i in range(len(secret + harmless))}
+
+
 def test_secrets_with_letters_of_one_case(spark):
     # Made-up keys, one of each class, alone and after a name; the last two texts hold none.
     lower, upper = "q7x2m9kd4vz8w1tr5hb3nj6yp0cguslf", "MZXW6YTBOI5GK3DPQ2HJ7RVNUA4SCLEF"
