@@ -35,12 +35,12 @@ def export_dir(spark: SparkSession, name: str) -> str:
 
 
 def export_graph_edges(
-    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet", table: str | None = None
 ) -> DataFrame:
     """Build the weighted topic-unit edges of the selected units and publish them (Parquet or JSON) to
-    ``out_dir``, replacing the earlier export for every reader of that folder."""
+    ``out_dir``, replacing the earlier export for every reader of that folder and of the catalogue's ``table``."""
     edges = edges_table(Tables(spark, base_dir), units)
-    return VersionedExport(spark, out_dir or export_dir(spark, "graph_edges")).publish(edges, fmt)
+    return VersionedExport(spark, out_dir or export_dir(spark, "graph_edges")).publish(edges, fmt, table)
 
 
 GRAPH_EDGES_CTE = f"""{TOPIC_MENTIONS_CTE},
@@ -54,12 +54,12 @@ EXPORT_GRAPH_EDGES_SQL = f"WITH {GRAPH_EDGES_CTE} SELECT topic, unit, cluster, w
 
 
 def export_graph_nodes(
-    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet"
+    spark: SparkSession, base_dir: str, units=None, out_dir: str | None = None, fmt: str = "parquet", table: str | None = None
 ) -> DataFrame:
     """Build the node table (scaled topic sizes, unit nodes) and publish it (Parquet or JSON) to
-    ``out_dir``, replacing the earlier export for every reader of that folder."""
+    ``out_dir``, replacing the earlier export for every reader of that folder and of the catalogue's ``table``."""
     nodes = graph.graph_nodes(stored_edges(Tables(spark, base_dir), units))
-    return VersionedExport(spark, out_dir or export_dir(spark, "graph_nodes")).publish(nodes, fmt)
+    return VersionedExport(spark, out_dir or export_dir(spark, "graph_nodes")).publish(nodes, fmt, table)
 
 
 GRAPH_NODES_CTE = f"""{GRAPH_EDGES_CTE},

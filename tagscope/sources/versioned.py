@@ -4,6 +4,9 @@ Layout: ``versions/<time>-<token>/`` holds each published copy and ``log/`` is a
 table of (published_at, data_path, fmt).  Readers take the newest logged version, so publishing
 replaces the export for every reader while nothing is ever deleted, and a publish interrupted before
 its log row leaves the previous version in place.
+
+Readers that know nothing of this layout open the export by a table name of the session's catalogue, whose location
+follows the newest version.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ class VersionedExport:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def publish(self, df: DataFrame, fmt: str = "parquet") -> DataFrame:
-        """Write ``df`` as the new current version and return the stored copy."""
+    def publish(self, df: DataFrame, fmt: str = "parquet", table: str | None = None) -> DataFrame:
+        """Write ``df`` as the new current version, point ``table`` to it if given, and return the stored copy."""
         stamp = time.time_ns()
         data_path = f"{self.path}/versions/{stamp:020d}-{uuid.uuid4().hex[:8]}"
         df.write.format(fmt).mode("errorifexists").save(data_path)
@@ -40,8 +43,17 @@ class VersionedExport:
             F.lit(stamp).cast("long").alias("published_at"), F.lit(data_path).alias("data_path"), F.lit(fmt).alias("fmt")
         )
         entry.write.mode("append").parquet(f"{self.path}/log")
+        if table:
+            self._point(table, data_path, fmt, df.schema)
         return self.spark.read.format(fmt).schema(df.schema).load(data_path)
 
+    def _point(self, table: str, data_path: str, fmt: str, schema: T.StructType) -> None:
+        if not self.spark.catalog.tableExists(table):
+            self.spark.catalog.createTable(table, path=data_path, source=fmt, schema=schema)
+            return
+        location = data_path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+
     def latest_path(self) -> tuple[str, str] | None:
         log = read_if_present(self.spark, f"{self.path}/log", LOG_SCHEMA)
         if log is None:
