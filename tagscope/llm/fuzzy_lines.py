@@ -25,7 +25,7 @@ SIMILARITY = 0.8
 BANDS, BAND_VALUES = 12, 3
 # Odd factors permute the numbers below 2**32, so each turns a shingle's hash into another one.
 FACTORS = random.Random(3).sample(range(1, 1 << 31, 2), BANDS * BAND_VALUES)
-BLOCK_LINES = 24
+BLOCK_LINES = 256
 SKETCH_WORDS = 4
 
 
