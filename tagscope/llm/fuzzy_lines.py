@@ -115,15 +115,23 @@ def _centres(members: Column, similarity: float) -> Column:
 def _reached(members: Column, centres: Column, similarity: float) -> Column:
     """For each line of a group, its centre and those of all similar lines around an earlier centre.
 
-    Lines around the same centre hang together through it and are not compared with each other.
+    Lines around the same centre hang together through it and are not compared with each other.  Jaccard distance
+    obeys the triangle inequality: where a line is over twice the allowed distance from a centre, none of the lines
+    around that centre can be similar to it, and they are skipped together.
     """
     places = F.sequence(F.lit(0), F.size(members) - 1)
+    reachable = 2 * similarity - 1 - 1e-9
 
     def reached(x: Column, i: Column) -> Column:
         own = F.get(centres, i)
-        near = F.filter(places, lambda j: F.when(F.get(centres, j) < own, _similar(x, F.get(members, j), similarity)).otherwise(False))
-        ids = F.transform(near, lambda j: F.get(members, F.get(centres, j))["line_id"])
-        return F.struct(x["line_id"].alias("line_id"), F.array_distinct(F.array_append(ids, F.get(members, own)["line_id"])).alias("centres"))
+
+        def touches(centre: Column) -> Column:
+            around = lambda j: F.when(F.get(centres, j) == centre, _similar(x, F.get(members, j), similarity)).otherwise(False)
+            within = (centre < own) & _similar(x, F.get(members, centre), reachable)
+            return F.when(within, F.exists(places, around)).otherwise(False)
+
+        ids = F.transform(F.filter(F.array_distinct(centres), touches), lambda centre: F.get(members, centre)["line_id"])
+        return F.struct(x["line_id"].alias("line_id"), F.array_append(ids, F.get(members, own)["line_id"]).alias("centres"))
 
     return F.transform(members, reached)
 
