@@ -1,32 +1,40 @@
 """Lines that repeat with small changes: menus, notices and signatures that differ in a date or a name.
 
 A line is the set of its eight-character shingles, one from every character on, without case.  MinHash values of the set
-are joined into bands, and lines that agree on a whole band become candidates.  Every pair of lines in such a
-bucket is compared exactly: a large bucket is cut into blocks, and the lines of two blocks meet in one row, so
-pairs are never rows of their own.  Lines that hang together form a component, whose first line in the corpus
-stays.
+are joined into bands, and lines that agree on a whole band share a bucket.  Lines of one bucket are compared exactly,
+and lines that hang together form a component, whose first line in the corpus stays.
 
-All of it is built from SQL functions.
+A large bucket is dealt into parts, and its first line, the centre, goes to every part.  Lines similar to the centre
+hang together through it, so only the others are then compared with the rest of the bucket.  A bucket of near copies
+thus takes work in proportion to its lines, and pairs are never rows.
+
+Signatures and comparisons are numpy code in Arrow batches, everything else SQL functions.
 """
 
 from __future__ import annotations
 
-import random
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.traversal import unit_components
-from .tables import read_table, store
+from .shingles import BASE, mix
+from .tables import in_small_batches, read_table, store
 
 SHINGLE_CHARACTERS = 8
 BLANKS = " \t\x0b\f\r"
 SIMILARITY = 0.8
-BANDS, BAND_VALUES = 12, 3
+# Two lines with a similarity of 0.8 share one of the bands with a probability of 0.9998.
+BANDS, BAND_VALUES = 16, 4
 # Odd factors permute the numbers below 2**32, so each turns a shingle's hash into another one.
-FACTORS = random.Random(3).sample(range(1, 1 << 31, 2), BANDS * BAND_VALUES)
-BLOCK_LINES = 256
-SKETCH_WORDS = 4
+FACTORS = np.random.default_rng(3).integers(0, 1 << 32, BANDS * BAND_VALUES, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
+PART_LINES = 256
+TASK_LINES = 8192
+MATRIX_LINES = 16
+SLICE_CHARACTERS = 1 << 16
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -36,123 +44,189 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select("doc_id", "nth", F.xxhash64(F.lit(1), "line").alias("a"), F.xxhash64(F.lit(2), "line").alias("b"), "line")
 
 
-def _characters(line: Column) -> Column:
-    """The line with four bytes for each character, so that a shingle is found by its place alone."""
-    return F.encode(line, "UTF-32")
-
-
-def _places(characters: Column) -> Column:
-    """Where shingles begin.  A line shorter than a shingle is one itself."""
-    last = F.shiftright(F.octet_length(characters), 2) - SHINGLE_CHARACTERS
-    return F.sequence(F.lit(0), F.greatest(last, F.lit(0)))
-
-
-def _shingle(characters: Column, place: Column) -> Column:
-    return F.hash(F.substring(characters, place * 4 + 1, F.lit(4 * SHINGLE_CHARACTERS)))
+def shingle_hashes(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all shingles, line after line, and where each line's begin.  A shorter line is one shingle itself."""
+    # Line feeds, which no line holds, fill up short lines and keep neighbours apart.
+    hashes = np.frombuffer(("\n" * SHINGLE_CHARACTERS).join([*lines, ""]).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    width, base = 1, BASE
+    while width < SHINGLE_CHARACTERS:
+        hashes = hashes[:-width] * np.uint64(base) + hashes[width:]
+        width, base = 2 * width, base * base % (1 << 64)
+    lengths = np.fromiter(map(len, lines), np.int64, len(lines))
+    counts = np.maximum(lengths - SHINGLE_CHARACTERS + 1, 1)
+    starts = np.cumsum(counts) - counts
+    skipped = np.cumsum(lengths + SHINGLE_CHARACTERS) - (lengths + SHINGLE_CHARACTERS) - starts
+    return mix(hashes[np.repeat(skipped, counts) + np.arange(counts.sum())]), starts
+
+
+def bands(lines: list[str]) -> np.ndarray:
+    """One row for each line: the hashes of its bands of MinHash values."""
+    hashes, starts = shingle_hashes(lines)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.stack([np.minimum.reduceat(short * factor, starts) for factor in FACTORS], axis=1).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), (len(lines), BANDS))
+    for values in least.reshape(len(lines), BANDS, BAND_VALUES).transpose(2, 0, 1):
+        keys = mix(keys * np.uint64(BASE) + values)
+    return keys.astype(np.int64)
+
+
+def _runs(sets: np.ndarray, lines: list[str]) -> Iterator[tuple[int, int]]:
+    """Runs of whole sets, as start and end, that fit a processor's cache; a larger set is a run of its own."""
+    edges = np.append(np.flatnonzero(np.diff(sets, prepend=-1)), len(lines))
+    ends = np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines)))[edges[1:] - 1]
+    start = before = 0
+    while start < len(ends):
+        end = max(int(np.searchsorted(ends, before + SLICE_CHARACTERS, "right")), start + 1)
+        yield int(edges[start]), int(edges[end])
+        start, before = end, ends[end - 1]
 
 
 def _signatures(lines: DataFrame) -> DataFrame:
-    """``line_id, a, b, bands`` for every different line.
-
-    Equal lines have equal shingles, so they need not be brought together before the least values are.
-    """
-    characters = lines.select("a", "b", _characters(F.col("line")).alias("characters"))
-    placed = characters.select("a", "b", "characters", F.explode(_places(F.col("characters"))).alias("place"))
-    hashed = placed.select("a", "b", _shingle(F.col("characters"), F.col("place")).cast("long").alias("shingle"))
-    values = [F.min((F.col("shingle") * factor).bitwiseAND(F.lit((1 << 32) - 1))).alias(f"v{i}") for i, factor in enumerate(FACTORS)]
-    band = lambda i: F.xxhash64(F.lit(i), *[f"v{i * BAND_VALUES + j}" for j in range(BAND_VALUES)])
-    signed = hashed.groupBy("a", "b").agg(*values).select("a", "b", F.array(*map(band, range(BANDS))).alias("bands"))
+    """``line_id, a, b, line, bands`` for every different line."""
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                texts = batch.column("line").to_pylist()
+                keys = np.concatenate([bands(texts[a:b]) for a, b in _runs(np.arange(len(texts)), texts)])
+                ends = pa.array(np.arange(len(batch) + 1, dtype=np.int32) * BANDS)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(ends, keys.ravel())], [*batch.schema.names, "bands"])
+
+    different = lines.groupBy("a", "b").agg(F.first("line").alias("line"))
+    signed = different.mapInArrow(sign, "a long, b long, line string, bands array<long>")
     return store(signed.withColumn("line_id", F.monotonically_increasing_id()), "line-signatures")
 
 
-def _groups(signatures: DataFrame) -> DataFrame:
-    """``group, line_ids``: every different set of lines to compare, from all buckets with two lines or more."""
-    # Counting and joining read the same shuffled keys; the count names line_id so that both need the same columns.
-    keys = signatures.select("line_id", F.explode("bands").alias("key")).repartition("key")
-    buckets = keys.groupBy("key").agg(F.count("line_id").alias("n")).where("n > 1").hint("shuffle_hash")
-    blocks = F.ceil(F.col("n") / BLOCK_LINES).cast("int")
-    members = keys.join(buckets, "key").withColumn("blocks", blocks)
-    members = members.withColumn("block", F.pmod(F.xxhash64("line_id"), F.col("blocks")).cast("int"))
-    paired = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    met = paired.groupBy("key", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-    sets = met.agg(F.array_sort(F.collect_list("line_id")).alias("line_ids")).select("line_ids").where("size(line_ids) > 1")
-    return store(sets.distinct().withColumn("group", F.monotonically_increasing_id()), "line-groups")
-
-
-def _parities(shingles: Column) -> list[Column]:
-    """A sketch of a set of hashes: 64 bits for each column, of which every hash turns over one.
-
-    The sketches of two sets differ in no more bits than the sets differ in hashes.
-    """
-    bit = lambda s: F.call_function("shiftleft", F.lit(1).cast("long"), s.bitwiseAND(F.lit(63)))
-    part = lambda k: F.filter(shingles, lambda s: F.pmod(F.shiftright(s, 6), F.lit(SKETCH_WORDS)) == k)
-    turned = lambda k: F.aggregate(part(k), F.lit(0).cast("long"), lambda bits, s: bits.bitwiseXOR(bit(s)))
-    return [turned(k).alias(f"p{k}") for k in range(SKETCH_WORDS)]
-
-
-def _similar(x: Column, y: Column, similarity: float) -> Column:
-    """Whether two lines (structs of ``n, shingles`` and sketch) are similar.
+def _matrix_components(line: np.ndarray, shingle: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """For each line of one set, the first line that it hangs together with, from a matrix of common shingles.
 
-    Two sketches that differ in too many bits rule it out; all other pairs are compared exactly.
+    ``line, shingle`` name the shingles of every line, sorted by shingle.
     """
-    both = x["n"] + y["n"]
-    bits = sum((F.bit_count(x[f"p{k}"].bitwiseXOR(y[f"p{k}"])) for k in range(SKETCH_WORDS)), F.lit(0))
-    common = F.size(F.array_intersect(x["shingles"], y["shingles"]))
-    within = bits <= both * ((1 - similarity) / (1 + similarity)) + 1e-6
-    return F.when(within, common >= similarity * (both - common)).otherwise(False)
-
-
-def _centres(members: Column, similarity: float) -> Column:
-    """For each line of a group, the place of its centre: the first centre it is similar to, or else itself."""
-
-    def settle(centres: Column, i: Column) -> Column:
-        near = F.filter(centres, lambda centre, j: (centre == j) & _similar(F.get(members, j), F.get(members, i), similarity))
-        return F.array_append(centres, F.coalesce(F.get(near, F.lit(0)), i))
-
-    return F.aggregate(F.sequence(F.lit(0), F.size(members) - 1), F.array().cast("array<int>"), settle)
-
-
-def _reached(members: Column, centres: Column, similarity: float) -> Column:
-    """For each line of a group, its centre and those of all similar lines around an earlier centre.
-
-    Lines around the same centre hang together through it and are not compared with each other.  Jaccard distance
-    obeys the triangle inequality: where a line is over twice the allowed distance from a centre, none of the lines
-    around that centre can be similar to it, and they are skipped together.
+    n, columns = len(sizes), 4096
+    shared = np.cumsum(np.diff(shingle, prepend=shingle[0]) != 0)
+    often = np.bincount(shared)[shared] > 1
+    line, shared = line[often], np.cumsum(np.diff(shared[often], prepend=-1) != 0) - 1
+    common = np.zeros((n, n), np.float32)
+    for column in range(0, int(shared[-1]) + 1 if len(shared) else 0, columns):
+        a, b = np.searchsorted(shared, [column, column + columns])
+        holds = np.zeros((n, columns), np.float32)
+        holds[line[a:b], shared[a:b] - column] = 1
+        common += holds @ holds.T
+    linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common.astype(np.float64)) - 1e-9
+    np.fill_diagonal(linked, True)
+    first, before = np.arange(n), None
+    while before is None or (first != before).any():
+        before = first
+        first = np.where(linked, first[None, :], n).min(axis=1)
+    return first
+
+
+def components_within(lines: list[str], sets: np.ndarray, similarity: float) -> np.ndarray:
+    """For each line, the place of the first line of its set that it hangs together with through similar ones.
+
+    ``sets`` numbers the set of every line, from 0 and in order.  In each round, every set compares one of its lines
+    with all others.  Lines similar to the first one hang together and need no round of their own; where many lines are
+    left, one matrix compares them all.
     """
-    places = F.sequence(F.lit(0), F.size(members) - 1)
-    reachable = 2 * similarity - 1 - 1e-9
-
-    def reached(x: Column, i: Column) -> Column:
-        own = F.get(centres, i)
-
-        def touches(centre: Column) -> Column:
-            around = lambda j: F.when(F.get(centres, j) == centre, _similar(x, F.get(members, j), similarity)).otherwise(False)
-            within = (centre < own) & _similar(x, F.get(members, centre), reachable)
-            return F.when(within, F.exists(places, around)).otherwise(False)
-
-        ids = F.transform(F.filter(F.array_distinct(centres), touches), lambda centre: F.get(members, centre)["line_id"])
-        return F.struct(x["line_id"].alias("line_id"), F.array_append(ids, F.get(members, own)["line_id"]).alias("centres"))
-
-    return F.transform(members, reached)
-
-
-def line_components(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    hashes, starts = shingle_hashes(lines)
+    n, bits = len(lines), np.uint64(len(lines).bit_length())
+    owners = np.repeat(np.arange(n, dtype=np.uint64), np.diff(starts, append=len(hashes)))
+    # A shingle's hash depends on the set, and the line fills its last bits: sorted, equal shingles of a set are neighbours.
+    keys = np.sort(mix(hashes + sets.astype(np.uint64)[owners] * np.uint64(BASE)) >> bits << bits | owners)
+    keys = keys[np.append(True, keys[1:] != keys[:-1])]
+    line = (keys & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
+    shingle = np.cumsum(np.diff(keys >> bits, prepend=keys[0] >> bits) != 0)
+    sizes, heads = np.bincount(line, minlength=n), np.flatnonzero(np.diff(sets, prepend=-1))
+    first, waiting = np.arange(n), np.ones(n, bool)
+    turn = heads
+    while len(turn):
+        chosen = np.full(len(heads), -1)
+        chosen[sets[turn]] = turn
+        held = np.zeros(shingle[-1] + 1, bool)
+        held[shingle[chosen[sets[line]] == line]] = True
+        common = np.bincount(line[held[shingle]], minlength=n)
+        similar = (common >= similarity * (sizes + sizes[chosen[sets]] - common) - 1e-9) & (chosen[sets] >= 0)
+        joined = np.zeros(n, bool)
+        joined[first[similar]] = True
+        least = np.minimum.reduceat(np.where(similar, first, n), heads)
+        first = np.where(joined[first], least[sets], first)
+        waiting[similar if turn is heads else turn] = False
+        waiting &= np.maximum.reduceat(first, heads)[sets] > heads[sets]
+        for many in np.flatnonzero(np.add.reduceat(waiting, heads, dtype=int) > MATRIX_LINES):
+            members, inside = np.flatnonzero(sets == many), sets[line] == many
+            start = members[0]
+            first[members] = start + _matrix_components(line[inside] - start, shingle[inside], sizes[members], similarity)
+            waiting[members] = False
+        rest = np.flatnonzero(waiting)
+        turn = rest[np.flatnonzero(np.diff(sets[rest], prepend=-1))]
+        unfinished = np.zeros(len(heads), bool)
+        unfinished[sets[turn]] = True
+        kept = unfinished[sets[line]]
+        line, shingle = line[kept], shingle[kept]
+    return first
+
+
+def _compared(sets: DataFrame, signatures: DataFrame, similarity: float) -> DataFrame:
+    """``line_id, centre``: links that join the similar lines of each set in ``line_ids``."""
+    sets = store(sets.distinct().withColumn("set", F.monotonically_increasing_id()), "line-sets")
+    tasks = 1 + (sets.agg(F.sum(F.size("line_ids"))).first()[0] or 0) // TASK_LINES
+    members = sets.select("set", F.explode("line_ids").alias("line_id"))
+    # Sets grow in number with the corpus, so the join is planned the same way at every size.
+    texts = members.hint("merge").join(signatures.select("line_id", "line"), "line_id")
+
+    def compare(task: pa.Table) -> pa.Table:
+        task = task.sort_by([("set", "ascending"), ("line_id", "ascending")])
+        ids, lines = task.column("line_id").to_numpy(), task.column("line").to_pylist()
+        sets = np.cumsum(np.diff(task.column("set").to_numpy(), prepend=-1) != 0) - 1
+        centres = ids.copy()
+        for a, b in _runs(sets, lines):
+            centres[a:b] = ids[a + components_within(lines[a:b], sets[a:b] - sets[a], similarity)]
+        linked = centres != ids
+        return pa.table({"line_id": ids[linked], "centre": centres[linked]})
+
+    dealt = texts.withColumn("task", F.pmod(F.xxhash64("set"), F.lit(tasks))).groupBy("task")
+    return store(dealt.applyInArrow(compare, "line_id long, centre long").distinct(), "line-links")
+
+
+def _connected(links: DataFrame) -> DataFrame:
+    """``line_id, component`` for every line with a link."""
+    both = links.unionByName(links.select(F.col("centre").alias("line_id"), "centre"))
+    return unit_components(both, key="centre", member="line_id").select("line_id", "component")
+
+
+def _part(size: Column, part_lines: int) -> tuple[Column, Column]:
+    """Of a group of ``size`` lines, the part that a line is in, and the number of parts."""
+    parts = F.ceil(size / part_lines).cast("int")
+    return F.pmod(F.xxhash64("line_id"), parts).cast("int"), parts
+
+
+def _others(large: DataFrame, components: DataFrame, part_lines: int) -> DataFrame:
+    """``line_ids``: of large buckets, the lines that don't hang together with the centre, each with all other lines."""
+    known = large.join(components, "line_id", "left").withColumn("component", F.coalesce("component", "line_id"))
+    centres = known.where("line_id = centre").select("key", F.col("component").alias("main"))
+    known = store(known.join(centres, "key").select("key", "line_id", "n", (F.col("component") != F.col("main")).alias("apart")), "large-buckets")
+    apart = known.where("apart").groupBy("key").agg(F.count(F.lit(1)).alias("n_apart"))
+    known = known.join(apart, "key")
+    (row, rows), (column, columns) = _part(F.col("n_apart"), part_lines), _part(F.col("n"), part_lines)
+    every = lambda parts: F.explode(F.sequence(F.lit(0), parts - 1))
+    down = known.where("apart").select("key", "line_id", row.alias("row"), every(columns).alias("column"))
+    across = known.select("key", "line_id", every(rows).alias("row"), column.alias("column"))
+    return down.unionByName(across).groupBy("key", "row", "column").agg(F.array_sort(F.collect_set("line_id")).alias("line_ids")).select("line_ids")
+
+
+def line_components(lines: DataFrame, similarity: float = SIMILARITY, part_lines: int = PART_LINES) -> DataFrame:
     """``a, b, component`` for every different line that has a similar one; similar lines share their component."""
-    signatures = _signatures(lines)
-    groups = _groups(signatures)
-    members = groups.select("group", F.explode("line_ids").alias("line_id"))
-    wanted = signatures.select("a", "b", "line_id").join(members.select("line_id").distinct(), "line_id").hint("merge")
-    found = lines.select("a", "b", "line").join(wanted, ["a", "b"]).groupBy("line_id").agg(F.first("line").alias("line"))
-    found = found.select("line_id", _characters(F.col("line")).alias("characters"))
-    hashes = F.array_distinct(F.transform(_places(F.col("characters")), lambda place: _shingle(F.col("characters"), place)))
-    sets = store(found.select("line_id", hashes.alias("shingles")), "line-shingles")
-    sets = sets.select("line_id", F.size("shingles").alias("n"), *_parities(F.col("shingles")), "shingles")
-    together = members.join(sets, "line_id").groupBy("group")
-    together = together.agg(F.collect_list(F.struct(*sets.columns)).alias("members"))
-    centred = together.select("members", _centres(F.col("members"), similarity).alias("centres"))
-    near = centred.select(F.explode(_reached(F.col("members"), F.col("centres"), similarity)).alias("line"))
-    links = store(near.select("line.line_id", F.explode("line.centres").alias("centre")).distinct(), "line-links")
-    components = unit_components(links, key="centre", member="line_id").where("component_size > 1")
+    signatures = _signatures(in_small_batches(lines))
+    keys = signatures.select("line_id", F.explode("bands").alias("key"))
+    buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("centre")).where("n > 1")
+    members = store(keys.join(buckets, "key"), "line-buckets")
+    parts = members.groupBy("key", "centre", _part(F.col("n"), part_lines)[0].alias("part")).agg(F.collect_list("line_id").alias("line_ids"))
+    sets = parts.select(F.array_sort(F.array_union("line_ids", F.array("centre"))).alias("line_ids"))
+    links = _compared(sets, signatures, similarity)
+    components = _connected(links)
+    large = members.where(F.col("n") > part_lines)
+    if not large.isEmpty():
+        components = _connected(links.unionByName(_compared(_others(large, components, part_lines), signatures, similarity)))
     return signatures.select("a", "b", "line_id").join(components, "line_id").select("a", "b", "component")
 
 

@@ -163,6 +163,25 @@ def test_fuzzy_lines_against_all_pairs(spark):
     assert found == {i: [0] if x != i else [] for i, x in enumerate(first)}
 
 
+def test_large_buckets_of_lines_are_dealt_without_losing_links(spark):
+    r = random.Random(8)
+    words = ["".join(r.choice("abcdefgh") for _ in range(6)) for _ in range(400)]
+    lines = []
+    for _ in range(3):  # made-up notices that drift, so that their ends hang together only through the lines between
+        notice = r.sample(words, 40)
+        for _ in range(40):
+            notice[r.randrange(40)] = r.choice(words)
+            lines.append(" ".join(notice))
+    rows = spark.createDataFrame([(i, i, x) for i, x in enumerate(lines)], "a long, b long, line string")
+    groups = []
+    for part_lines in (3, 256):
+        found = collections.defaultdict(set)
+        for x in fuzzy_lines.line_components(rows, part_lines=part_lines).collect():
+            found[x.component].add(x.a)
+        groups.append(sorted(map(sorted, found.values())))
+    assert groups[0] == groups[1] and len(groups[0]) >= 3 and sum(map(len, groups[0])) >= 110
+
+
 def test_mixing(docs, empty):
     found = mixing.words_taken(docs).collect()
     assert sorted(map(tuple, found)) == sorted(map(tuple, mixing.words_taken(docs).collect()))
