@@ -219,7 +219,8 @@ def line_components(lines: DataFrame, similarity: float = SIMILARITY, part_lines
     signatures = _signatures(in_small_batches(lines))
     keys = signatures.select("line_id", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("centre")).where("n > 1")
-    members = store(keys.join(buckets, "key"), "line-buckets")
+    # The buckets are few beside the keys, which need no sorting to find them.
+    members = store(keys.join(buckets.hint("shuffle_hash"), "key"), "line-buckets")
     parts = members.groupBy("key", "centre", _part(F.col("n"), part_lines)[0].alias("part")).agg(F.collect_list("line_id").alias("line_ids"))
     sets = parts.select(F.array_sort(F.array_union("line_ids", F.array("centre"))).alias("line_ids"))
     links = _compared(sets, signatures, similarity)
