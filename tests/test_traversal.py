@@ -56,6 +56,14 @@ LINKS = [("HOT", f"U{i:02d}") for i in range(12)] + [
 ]
 
 
+def test_size_estimates_stay_bounded_over_the_rounds(spark):
+    # A made-up chain, which takes several rounds to join up.
+    links = spark.range(300).select(F.col("id").alias("topic"), F.explode(F.array("id", F.col("id") + 1)).alias("unit"))
+    found = traversal.unit_components(links)
+    assert "E+" not in found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "cost")
+    assert [tuple(r) for r in found.groupBy("component", "component_size").count().collect()] == [(0, 301, 301)]
+
+
 def test_small_graph(spark):
     links = spark.createDataFrame(LINKS, "topic string, unit string")
     units, adj = _brute(LINKS)
