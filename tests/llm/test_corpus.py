@@ -22,6 +22,7 @@ from tagscope.llm import (
     repeated_passages,
     secret_scan,
     sharding,
+    tables,
     vector_search,
 )
 
@@ -305,3 +306,12 @@ def test_vector_search(spark):
     found = vector_search.highest_products(whole, whole.where("vec_id % 100 = 0"))
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert vector_search.highest_products(whole.limit(0), whole.limit(0)).count() == 0
+
+
+def test_stored_texts_are_small(spark, tmp_path):
+    # Made-up texts of random words.
+    words = F.transform(F.sequence(F.lit(1), F.lit(100)), lambda i: F.concat(F.lit("word"), F.pmod(F.xxhash64("id", i), F.lit(1000))))
+    texts = spark.range(0, 5000, 1, 1).select(F.array_join(words, " ").alias("text"))
+    texts.write.option("compression", "snappy").parquet(str(tmp_path / "snappy"))
+    size = lambda df: sum(os.path.getsize(f.removeprefix("file://")) for f in df.inputFiles())
+    assert size(tables.store(texts, "texts")) < 0.8 * size(spark.read.parquet(str(tmp_path / "snappy")))
