@@ -47,19 +47,21 @@ def start_workbook_ingest(
     table_dir: str,
     checkpoint: str,
     sheet: str = "Sheet1",
-    max_files_per_batch: int = 64,
+    max_bytes_per_batch: int = 128 << 20,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Ingest workbooks as they land in ``watch_dir``: each file is read once (the source remembers
     the files it has seen in the checkpoint), rows are appended to ``<table_dir>/agenda`` and
     unreadable workbooks to ``<table_dir>/quarantine``.
 
+    A batch has some fixed cost and holds its rows in memory, so it is limited by the size of its workbooks, not their number.
+
     With a new checkpoint folder the source starts over; files that an earlier stream has ingested are then left out."""
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", "*.xlsx")
-        .option("maxFilesPerTrigger", max_files_per_batch)
+        .option("maxBytesPerTrigger", max_bytes_per_batch)
         .load(watch_dir)
     )
     typed = type_cells(decode_workbooks(files, sheet, AGENDA_SCHEMA.fieldNames(), date_columns(AGENDA_SCHEMA)), AGENDA_SCHEMA)

@@ -26,6 +26,19 @@ def test_ingest_goes_on_with_a_new_checkpoint(spark, tmp_path):
     assert sorted(r.row_id for r in jobs.read_ingested_agenda(spark, str(tmp_path / "table")).collect()) == [0, 1, 2, 3]
 
 
+def test_batches_are_limited_by_size(spark, tmp_path):
+    watched = tmp_path / "watched"
+    watched.mkdir()
+    for number in range(70):
+        write_workbook(watched / f"{number}.xlsx", number)
+    size = sum(f.stat().st_size for f in watched.iterdir())
+    for name, limit, batches in [("whole", {}, 1), ("parts", {"max_bytes_per_batch": size // 2 + 1000}, 2)]:
+        table = str(tmp_path / name)
+        jobs.start_workbook_ingest(spark, str(watched), table, f"{table}-checkpoint", sheet="S", **limit).awaitTermination()
+        assert BatchLog(spark, f"{table}/agenda").committed().count() == batches
+        assert sorted(r.row_id for r in jobs.read_ingested_agenda(spark, table).collect()) == list(range(70))
+
+
 def test_counts_of_two_streams_are_not_mixed(spark, tmp_path):
     first, second = (BatchLog(spark, str(tmp_path / "counts"), name) for name in ("first", "second"))
     assert first.append_alone(0, spark.range(1)) and not first.append_alone(0, spark.range(1))
